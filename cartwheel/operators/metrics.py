@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.customers import decimal_mean
@@ -18,11 +18,12 @@ LTV_COLUMNS = [
 ]
 
 
-def customer_lifetime_value(fct: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_lifetime_value(fct: DataFrame, as_of: dt.date | Column, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per customer, over completed orders: revenue, order dates, average and predicted value.
 
     ``total_completed_orders`` counts distinct completed order dates. The
     predicted value uses the exact mean (sum / rows), not the rounded one.
+    ``extra_keys`` groups further (e.g. by run); ``as_of`` may then be one of them.
     """
     completed = F.col("is_completed")
     total = F.col("order_total")
@@ -31,7 +32,7 @@ def customer_lifetime_value(fct: DataFrame, as_of: dt.date) -> DataFrame:
     dates = F.count_distinct(F.when(completed, F.col("order_date")))
     first = F.min(F.when(completed, F.col("order_date")))
     last = F.max(F.when(completed, F.col("order_date")))
-    agg = fct.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    agg = fct.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", *extra_keys).agg(
         revenue.alias("_revenue"), rows.alias("_rows"), dates.alias("_dates"), first.alias("_first"), last.alias("_last")
     )
     return agg.select(
@@ -45,7 +46,8 @@ def customer_lifetime_value(fct: DataFrame, as_of: dt.date) -> DataFrame:
             F.col("_rows") > 0,
             F.col("_revenue").cast("double") / F.col("_rows") * F.col("_dates") * F.lit(LTV_MULTIPLIER),
         ).alias("predicted_ltv"),
-        F.lit(as_of).cast("date").alias("last_calculated_date"),
+        (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("date").alias("last_calculated_date"),
+        *extra_keys,
     )
 
 

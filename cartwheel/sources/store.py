@@ -15,6 +15,7 @@ reading, so every change is a new folder:
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 
@@ -22,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import is_local_path, local_path
+
 
 class SchemaChangeError(ValueError):
     """A delta's columns or types differ from the target table's."""
@@ -62,6 +65,12 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[int]:
+        if is_local_path(self.path):
+            folder = local_path(self.path)
+            if not os.path.isdir(folder):
+                return []
+            names = os.listdir(folder)
+            return sorted(int(n.split("=", 1)[1]) for n in names if re.fullmatch(r"version=\d+", n))
         if not _exists(self.spark, self.path):
             return []
         files = self.spark.read.parquet(self.path).inputFiles()
@@ -115,6 +124,22 @@ def upsert(table: VersionedTable, delta: DataFrame, keys: list[str], on_schema_c
     return table.read(version)
 
 
+def upsert_ordered(
+    table: VersionedTable, deltas: DataFrame, keys: list[str], order_col: str, on_schema_change: str = "fail"
+) -> DataFrame:
+    """Apply a sequence of keyed upserts, ordered by ``order_col``, in one commit.
+
+    Equal to upserting each ``order_col`` group in turn: a key takes its row
+    from the last group that holds it. The latest row per key is chosen with a
+    partial aggregation, so a key present in many groups is not gathered whole.
+    """
+    cols = [c for c in deltas.columns if c != order_col]
+    value_cols = [c for c in cols if c not in keys]
+    latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(order_col)).alias("_row"))
+    delta = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*cols)
+    return upsert(table, delta, keys, on_schema_change)
+
+
 def append(df: DataFrame, path: str, batch_id: str) -> int:
     """Append ``df`` to the store at ``path`` under ``batch_id``; returns rows written.
 
