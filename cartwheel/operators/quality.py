@@ -384,10 +384,11 @@ def store_failures(suite: Sequence[TableChecks], path: str) -> DataFrame:
             .partitionBy("check_name")
             .parquet(target)
         )
-        written.append(target)
+        written.append((target, rows.schema))
     out = None
-    for target in written:
-        part = spark.read.parquet(target).groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_stored"))
+    for target, schema in written:
+        back = spark.read.schema(schema).parquet(target)
+        part = back.groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_stored"))
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "check_name string, rows_stored bigint")

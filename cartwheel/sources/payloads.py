@@ -82,9 +82,10 @@ def parse_event_payloads(payloads: DataFrame, payload_col: str = "payload") -> D
     )
 
 
-def payload_events(parsed: DataFrame) -> DataFrame:
+def payload_events(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed payloads shaped as events: event time as ``timestamp``, receipt time as ``created_at``."""
     return parsed.select(
+        *extra,
         "ingest_seq", "parse_ok", "event_id", "event_type", F.col("event_time").alias("timestamp"), "session_id",
         "user_id", "page_url", "device_type", "country", "ip_address", "product_id", "category", "price",
         "quantity", F.col("received_at").alias("created_at"),
