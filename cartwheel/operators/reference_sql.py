@@ -47,8 +47,10 @@ def _ordered(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
-    """One DuckDB query computing ``name`` from the raw tables."""
+def reference_sql(name: str, columns: list[str] | None = None) -> str:
+    """One DuckDB query computing ``name`` from the raw tables (optionally only ``columns``)."""
+    if columns:
+        return f"SELECT {', '.join(columns)} FROM (\n{reference_sql(name)}\n)"
     chain = _ordered(name, [])
     ctes = ",\n".join(f"{m} AS (\n{model_sql(m)}\n)" for m in chain[:-1])
     body = model_sql(name)

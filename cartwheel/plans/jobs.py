@@ -40,7 +40,7 @@ def customer_aggregation(spark: SparkSession, tables_dir: str, output: str, run_
     """Write one run date's customer counts into its ``run_date=`` partition and return it."""
     counts = customer_counts(Warehouse(spark, tables_dir).stg_customers, run_date)
     store.overwrite_partition(counts, output, "run_date")
-    return spark.read.parquet(output).filter(F.col("run_date") == F.lit(run_date)).select(
+    return store.read_partition(spark, output, counts.schema, "run_date", run_date).select(
         "run_date", "country_code", "customer_segment", "customers_to_date", "new_signups"
     )
 
@@ -67,8 +67,9 @@ def enrich_orders(orders: DataFrame, products: DataFrame, run_date: dt.date) ->
 
 def order_enrichment(spark: SparkSession, tables_dir: str, output: str, run_date: dt.date) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    store.overwrite_partition(enrich_orders(w.stg_orders, w.stg_products, run_date), output, "order_date")
-    return spark.read.parquet(output).filter(F.col("order_date") == F.lit(run_date)).select(*ENRICHED_ORDER_COLUMNS)
+    enriched = enrich_orders(w.stg_orders, w.stg_products, run_date)
+    store.overwrite_partition(enriched, output, "order_date")
+    return store.read_partition(spark, output, enriched.schema, "order_date", run_date).select(*ENRICHED_ORDER_COLUMNS)
 
 
 def order_enrichment_job(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -130,6 +130,22 @@ def int_order_items_real(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).int_order_items_real
 
 
+def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension, written as a rebuilt table and read back."""
+    from cartwheel.session import fresh_dir
+    from cartwheel.sources.store import write_table
+
+    return write_table(Warehouse(spark, tables_dir).dim_customers, f"{fresh_dir(spark, 'dim_customers')}/dim_customers")
+
+
+def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact, written as a rebuilt table and read back."""
+    from cartwheel.session import fresh_dir
+    from cartwheel.sources.store import write_table
+
+    return write_table(Warehouse(spark, tables_dir).fct_orders, f"{fresh_dir(spark, 'fct_orders')}/fct_orders")
+
+
 def order_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-order totals of priced lines."""
     return Warehouse(spark, tables_dir).order_item_totals

@@ -166,6 +166,11 @@ def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def read_partition(spark: SparkSession, path: str, schema, partition_col: str, value) -> DataFrame:
+    """One partition of a partitioned table; empty (with ``schema``) when nothing was written."""
+    return spark.read.schema(schema).parquet(path).filter(F.col(partition_col) == F.lit(value))
+
+
 class ChangeLog:
     """Keyed sink: ``write_batch`` stores a micro-batch; ``current`` keeps the latest row per key."""
 
