@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Declared schemas of the raw tables (all columns nullable).
 RAW_SCHEMAS = {
@@ -38,17 +37,16 @@ def _fields(ddl: str) -> list[tuple[str, str]]:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table, with its declared column order and types."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one raw table with its declared schema (no schema inference on the driver)."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     ddl = RAW_SCHEMAS.get(name)
     if ddl is None:
-        return df
-    cols = []
-    for col, dtype in _fields(ddl):
-        current = dict(df.dtypes).get(col)
-        c = F.col(col)
-        cols.append(c if current == dtype else c.cast(dtype).alias(col))
-    return df.select(*cols)
+        return spark.read.parquet(path)
+    return spark.read.schema(ddl).parquet(path)
+
+
+def column_names(name: str) -> list[str]:
+    return [c for c, _ in _fields(RAW_SCHEMAS[name])]
 
 
 def schema_of(name: str) -> str:
