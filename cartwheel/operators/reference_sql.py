@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse models, for checking the Spark jobs against DuckDB.
+"""Reference SQL for the warehouse models and event aggregates, for checking the Spark jobs against DuckDB.
 
 Each model's SELECT lives in ``sql/<model>.sql`` and names its inputs as
 tables. ``reference_sql(name)`` chains the model and everything it reads into
@@ -31,6 +31,13 @@ MODEL_INPUTS = {
     "revenue_trends_calendar": ["daily_revenue"],
     "moving_average": ["fct_orders"],
     "period_growth": ["daily_revenue"],
+    "valid_events": [],
+    "enrich_events": ["valid_events"],
+    "hourly_metrics": ["valid_events"],
+    "product_metrics": ["valid_events"],
+    "user_sessions": ["valid_events"],
+    "product_interactions": ["valid_events"],
+    "event_stats": ["valid_events"],
 }
 
 
