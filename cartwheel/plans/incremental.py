@@ -174,7 +174,7 @@ def customer_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of customer attributes from the change feed, written as a table."""
     use_utc(spark)
     changes = read_table(spark, tables_dir, "customer_updates")
-    history = inc.scd2_history(changes, "customer_id", "updated_at", ["first_name", "last_name"] + CUSTOMER_ATTRS[:3])
+    history = inc.scd2_history(changes, "customer_id", "updated_at", CUSTOMER_ATTRS)
     cols = ["customer_id", "first_name", "last_name", "email", "country", "customer_segment", "valid_from", "valid_to", "is_current"]
     return store.write_table(history.select(*cols), f"{fresh_dir(spark, 'customer_history')}/history")
 
