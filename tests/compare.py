@@ -65,3 +65,8 @@ def reference_rows(tables_dir: str, sql: str, columns: list[str]):
     con = duck(tables_dir)
     cols = ", ".join(f'"{c}"' for c in columns)
     return con.execute(f"SELECT {cols} FROM ({sql})").fetchall()
+
+
+def same_frames(left, right):
+    """Assert two Spark DataFrames hold equal multisets of rows, with float tolerance."""
+    same_rows(left, [tuple(r) for r in right.select(*left.columns).collect()])
