@@ -51,7 +51,7 @@ def route_events(validated: DataFrame, store_path: str, quarantine_path: str, ba
     """
     store.append(ev.valid_events(validated), store_path, batch_id)
     store.append(ev.quarantined_events(validated), quarantine_path, batch_id)
-    return store.read_store(validated.sparkSession, quarantine_path).filter(F.lit(True))
+    return store.read_store(validated.sparkSession, quarantine_path)
 
 
 def split_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,14 +151,22 @@ def order_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).order_item_totals
 
 
+def _keyed_table(spark: SparkSession, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """Load ``df`` into a new table keyed by ``keys`` (a first, full load) and read it back."""
+    from cartwheel.session import fresh_dir
+    from cartwheel.sources.store import VersionedTable, upsert
+
+    return upsert(VersionedTable(spark, f"{fresh_dir(spark, name)}/{name}"), df, keys)
+
+
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-customer lifetime value over completed orders of the fact."""
-    return Warehouse(spark, tables_dir).customer_lifetime_value
+    """Per-customer lifetime value over completed orders of the fact, written as a table keyed by customer."""
+    return _keyed_table(spark, "customer_lifetime_value", Warehouse(spark, tables_dir).customer_lifetime_value, ["customer_id"])
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day order counts and completed revenue with fixed breakdowns."""
-    return Warehouse(spark, tables_dir).daily_revenue
+    """Per-day order counts and completed revenue with fixed breakdowns, written as a table keyed by day."""
+    return _keyed_table(spark, "daily_revenue", Warehouse(spark, tables_dir).daily_revenue, ["date_day"])
 
 
 def revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
