@@ -1,6 +1,7 @@
-"""Reference SQL for the warehouse models and event aggregates, for checking the Spark jobs against DuckDB.
+"""Reference SQL for the warehouse models, event aggregates and checks, for checking the Spark jobs against DuckDB.
 
-Each model's SELECT lives in ``sql/<model>.sql`` and names its inputs as
+Each query's SELECT lives in ``sql/<name>.sql`` (models and event aggregates
+under ``operators``, checks and jobs under ``plans``) and names its inputs as
 tables. ``reference_sql(name)`` chains the model and everything it reads into
 one ``WITH`` query over the raw tables.
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIRS = [Path(__file__).parent / "sql", Path(__file__).parents[1] / "plans" / "sql"]
 
 # What each model reads, besides raw tables.
 MODEL_INPUTS = {
@@ -38,11 +39,28 @@ MODEL_INPUTS = {
     "user_sessions": ["valid_events"],
     "product_interactions": ["valid_events"],
     "event_stats": ["valid_events"],
+    "check_accepted_values": ["stg_orders"],
+    "check_relationships": ["stg_orders", "stg_customers"],
+    "check_regex": ["stg_customers"],
+    "check_row_count": ["fct_orders"],
+    "check_positive_order_amounts": ["fct_orders"],
+    "check_high_value_has_orders": ["dim_customers", "fct_orders"],
+    "check_pair_greater": ["hourly_metrics"],
+    "check_revenue_sanity": ["hourly_metrics"],
+    "validate_events": [],
+    "split_valid_events": ["validate_events"],
+    "validation_summary": ["validate_events"],
+    "validation_error_counts": ["validate_events"],
+    "high_water_filter": ["stg_orders"],
+    "stamp_lineage": ["stg_orders"],
+    "customer_aggregation_job": ["stg_customers"],
+    "order_enrichment_job": ["stg_orders", "stg_products"],
 }
 
 
 def model_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    path = next(d / f"{name}.sql" for d in SQL_DIRS if (d / f"{name}.sql").exists())
+    text = path.read_text()
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
 
