@@ -55,6 +55,11 @@ MODEL_INPUTS = {
     "stamp_lineage": ["stg_orders"],
     "customer_aggregation_job": ["stg_customers"],
     "order_enrichment_job": ["stg_orders", "stg_products"],
+    "daily_revenue_incremental": ["fct_orders"],
+    "reconcile_totals": ["fct_orders", "daily_revenue_incremental"],
+    "customer_ltv_incremental": ["fct_orders"],
+    "customer_ltv_window_replay": ["fct_orders"],
+    "parse_event_payloads": [],
 }
 
 
