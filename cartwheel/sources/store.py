@@ -58,24 +58,37 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 class VersionedTable:
-    """A table whose states are ``<path>/version=<n>`` folders; the highest is current."""
+    """A table whose states are ``<path>/version=<n>`` folders; the highest committed one is current.
+
+    A version counts only once its write committed (Spark's ``_SUCCESS``
+    marker), so a job that died mid-write leaves the previous version current;
+    the next commit takes a number above every folder present.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, bool]]:
+        """(version, committed) for every version folder."""
         if is_local_path(self.path):
             folder = local_path(self.path)
             if not os.path.isdir(folder):
                 return []
-            names = os.listdir(folder)
-            return sorted(int(n.split("=", 1)[1]) for n in names if re.fullmatch(r"version=\d+", n))
+            out = []
+            for name in os.listdir(folder):
+                if re.fullmatch(r"version=\d+", name):
+                    committed = os.path.exists(os.path.join(folder, name, "_SUCCESS"))
+                    out.append((int(name.split("=", 1)[1]), committed))
+            return sorted(out)
         if not _exists(self.spark, self.path):
             return []
         files = self.spark.read.parquet(self.path).inputFiles()
         found = {int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m}
-        return sorted(found)
+        return [(v, True) for v in sorted(found)]
+
+    def versions(self) -> list[int]:
+        return [v for v, committed in self._folders() if committed]
 
     def current_version(self) -> int | None:
         v = self.versions()
@@ -89,7 +102,8 @@ class VersionedTable:
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        nxt = (self.current_version() or 0) + 1
+        folders = self._folders()
+        nxt = (folders[-1][0] if folders else 0) + 1
         df.write.mode("errorifexists").parquet(f"{self.path}/version={nxt}")
         return nxt
 

@@ -75,3 +75,13 @@ def test_overwrite_partition_keeps_other_dates(spark, tmp_path):
     store.overwrite_partition(spark.createDataFrame([("2025-01-02", 5)], "d string, n int"), path, "d")
     rows = sorted((str(r.d), r.n) for r in spark.read.parquet(path).collect())
     assert rows == [("2025-01-01", 1), ("2025-01-02", 5)]
+
+
+def test_uncommitted_version_is_ignored(spark, tmp_path):
+    t = store.VersionedTable(spark, str(tmp_path / "t"))
+    store.upsert(t, spark.createDataFrame([(1, "a")], "k bigint, v string"), ["k"])
+    (tmp_path / "t" / "version=2" / "_temporary").mkdir(parents=True)  # a write that died before committing
+    assert t.current_version() == 1
+    out = store.upsert(t, spark.createDataFrame([(2, "b")], "k bigint, v string"), ["k"])
+    assert t.current_version() == 3
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "b")]
