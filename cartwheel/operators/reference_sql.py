@@ -60,6 +60,19 @@ MODEL_INPUTS = {
     "customer_ltv_incremental": ["fct_orders"],
     "customer_ltv_window_replay": ["fct_orders"],
     "parse_event_payloads": [],
+    "payload_events": ["parse_event_payloads"],
+    "event_stream_ingest": ["payload_events"],
+    "event_batch_ingest": ["payload_events"],
+    "incremental_event_processor": ["valid_events"],
+    "check_hourly_completeness": ["incremental_event_processor"],
+    "hourly_metrics_upsert": ["valid_events"],
+    "append_events": ["valid_events"],
+    "load_seed_csv": [],
+    "event_processing_job": ["enrich_events", "user_sessions", "product_interactions", "product_metrics", "hourly_metrics"],
+    "nightly_warehouse_build": [
+        "stg_customers", "stg_orders", "stg_products", "int_customer_orders", "int_order_items", "dim_customers",
+        "fct_orders", "customer_lifetime_value", "daily_revenue",
+    ],
 }
 
 
