@@ -69,6 +69,14 @@ MODEL_INPUTS = {
     "append_events": ["valid_events"],
     "load_seed_csv": [],
     "event_processing_job": ["enrich_events", "user_sessions", "product_interactions", "product_metrics", "hourly_metrics"],
+    "staging_suite": ["stg_customers", "stg_orders", "stg_products"],
+    "intermediate_suite": ["int_customer_orders", "int_order_items"],
+    "marts_suite": ["dim_customers", "fct_orders", "customer_lifetime_value", "daily_revenue"],
+    "raw_events_suite": [],
+    "hourly_metrics_suite": ["hourly_metrics"],
+    "store_failures": ["staging_suite"],
+    "warehouse_quality_gate": ["staging_suite", "intermediate_suite", "marts_suite"],
+    "event_quality_gate": ["raw_events_suite", "hourly_metrics_suite"],
     "nightly_warehouse_build": [
         "stg_customers", "stg_orders", "stg_products", "int_customer_orders", "int_order_items", "dim_customers",
         "fct_orders", "customer_lifetime_value", "daily_revenue",
