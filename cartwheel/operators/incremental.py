@@ -8,6 +8,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import shared_dir
+
 
 def high_water_mark(target: DataFrame | None, col: str):
     """Greatest ``col`` of the target, or None for a missing or empty target (a first run)."""
@@ -45,32 +47,33 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], att
     return best.select(*keys, *[F.col(f"_best.{f}").alias(f) for f in fields])
 
 
-def next_in_series(
-    df: DataFrame, key: str, ts: str, bucket_seconds: int = 30 * 86400, out: str = "next_ts"
-) -> DataFrame:
+def next_in_series(df: DataFrame, key: str, ts: str, out: str = "next_ts", parts: int | None = None) -> DataFrame:
     """Adds the next greater ``ts`` of the same ``key`` (NULL for the last).
 
-    Rows are split into time buckets per key, so a key with a long history is
-    ordered in many tasks; the first value of each key's next bucket closes the
-    last row of a bucket. ``df`` must hold one row per (key, ts).
+    Rows are range-partitioned on (key, ts), which Spark balances by sampling,
+    so a key holding a large share of rows spans several partitions and is
+    ordered by several tasks. The partitioning is pinned by a reliable
+    checkpoint (in the shared checkpoint folder) so both uses below see the
+    same partition ids; the first value of a key's next partition closes the
+    last row of each partition. ``df`` must hold one row per (key, ts).
     """
-    bucket = F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_seconds))
-    with_bucket = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(key, "_bucket").orderBy(ts)
-    starts = with_bucket.groupBy(key, "_bucket").agg(F.min(ts).alias("_bucket_start"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    next_start = starts.select(key, "_bucket", F.lead("_bucket_start").over(across).alias("_next_bucket_start"))
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, ts).withColumn("_part", F.spark_partition_id()).checkpoint()
+    inner = Window.partitionBy(key, "_part").orderBy(ts)
+    starts = ranged.groupBy(key, "_part").agg(F.min(ts).alias("_part_start"))
+    across = Window.partitionBy(key).orderBy("_part")
+    next_start = starts.select(key, "_part", F.lead("_part_start").over(across).alias("_next_part_start"))
     return (
-        with_bucket.withColumn("_next", F.lead(ts).over(inner))
-        .join(next_start, [key, "_bucket"], "left")
-        .withColumn(out, F.coalesce("_next", "_next_bucket_start"))
-        .drop("_bucket", "_next", "_next_bucket_start")
+        ranged.withColumn("_next", F.lead(ts).over(inner))
+        .join(next_start, [key, "_part"], "left")
+        .withColumn(out, F.coalesce("_next", "_next_part_start"))
+        .drop("_part", "_next", "_next_part_start")
     )
 
 
-def scd2_history(
-    changes: DataFrame, key: str, updated_at: str, attrs: Sequence[str], bucket_days: int = 30
-) -> DataFrame:
+def scd2_history(changes: DataFrame, key: str, updated_at: str, attrs: Sequence[str]) -> DataFrame:
     """Type-2 history from a change feed, timestamp strategy.
 
     One version per (key, updated_at) (the greatest attributes win a tie),
@@ -79,7 +82,7 @@ def scd2_history(
     """
     rows = changes.filter(F.col(updated_at).isNotNull())
     versions = latest_per_key(rows, [key, updated_at], [], attrs)
-    linked = next_in_series(versions, key, updated_at, bucket_days * 86400, "valid_to")
+    linked = next_in_series(versions, key, updated_at, "valid_to")
     return linked.select(
         key, *attrs,
         F.col(updated_at).alias("valid_from"),

@@ -55,12 +55,14 @@ def test_scd2_equals_brute_force(spark, odd):
         )
 
 
-def test_next_in_series_across_buckets(spark):
-    t = [dt.datetime(2024, 1, 1) + dt.timedelta(days=d) for d in (0, 1, 40, 41, 200)]
-    df = spark.createDataFrame([(1, x) for x in t] + [(2, t[0])], "k bigint, ts timestamp")
-    out = {(r.k, r.ts): r.next_ts for r in inc.next_in_series(df, "k", "ts", bucket_seconds=10 * 86400).collect()}
+def test_next_in_series_splits_a_hot_key(spark):
+    # One key holds most rows; with many range partitions it spans several of them.
+    t = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=d) for d in range(200)]
+    df = spark.createDataFrame([(1, x) for x in t] + [(2, t[0]), (3, t[5]), (3, t[1])], "k bigint, ts timestamp")
+    out = {(r.k, r.ts): r.next_ts for r in inc.next_in_series(df, "k", "ts", parts=16).collect()}
     assert [out[(1, x)] for x in t] == t[1:] + [None]
     assert out[(2, t[0])] is None
+    assert out[(3, t[1])] == t[5] and out[(3, t[5])] is None
 
 
 def test_daily_revenue_first_load_is_full_and_rerun_changes_nothing(spark, sf001, tmp_path):
