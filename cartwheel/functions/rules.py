@@ -7,7 +7,6 @@ with ``\\z`` and is applied with ``rlike`` (which searches).
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
@@ -43,10 +42,6 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 EMAIL_PATTERN = r"^[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+\.[A-Za-z0-9.-]+\z"
 
 
-def matches(col: Column, pattern: str) -> Column:
-    return col.rlike(pattern)
-
-
 def is_uuid(col: Column) -> Column:
     return col.rlike(UUID_PATTERN)
 
@@ -63,6 +58,3 @@ def is_well_formed_url(col: Column) -> Column:
     """Relative paths and http(s) URLs pass."""
     return col.startswith("/") | col.startswith("http://") | col.startswith("https://")
 
-
-def hours(n: int) -> Column:
-    return F.expr(f"INTERVAL {int(n)} HOURS")

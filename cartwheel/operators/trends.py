@@ -20,7 +20,7 @@ def growth_rate(now: Column, then: Column) -> Column:
     return F.when(then > 0, ((now - then) / then * 100).cast("double"))
 
 
-def moving_average(df: DataFrame, col: str, order: str, n: int, partition_by: tuple[str, ...] = ()) -> Column:
+def moving_average(col: str, order: str, n: int, partition_by: tuple[str, ...] = ()) -> Column:
     """Trailing mean over this row and up to ``n - 1`` preceding rows."""
     w = Window.partitionBy(*partition_by).orderBy(order).rowsBetween(1 - n, 0)
     return trailing_mean(col, w)
@@ -39,8 +39,8 @@ def revenue_trends(daily: DataFrame) -> DataFrame:
         "total_revenue",
         "completed_orders",
         "avg_order_value",
-        moving_average(daily, "total_revenue", "date_day", 7).alias("revenue_7day_ma"),
-        moving_average(daily, "total_revenue", "date_day", 30).alias("revenue_30day_ma"),
+        moving_average("total_revenue", "date_day", 7).alias("revenue_7day_ma"),
+        moving_average("total_revenue", "date_day", 30).alias("revenue_30day_ma"),
         ago30.alias("revenue_30days_ago"),
         ago365.alias("revenue_1year_ago"),
     )
@@ -67,8 +67,8 @@ def revenue_trends_calendar(daily: DataFrame) -> DataFrame:
     out = filled.select(
         "date_day",
         "total_revenue",
-        moving_average(filled, "total_revenue", "date_day", 7).alias("revenue_7day_ma"),
-        moving_average(filled, "total_revenue", "date_day", 30).alias("revenue_30day_ma"),
+        moving_average("total_revenue", "date_day", 7).alias("revenue_7day_ma"),
+        moving_average("total_revenue", "date_day", 30).alias("revenue_30day_ma"),
         rows_back("total_revenue", "date_day", 30).alias("revenue_30days_ago"),
         rows_back("total_revenue", "date_day", 365).alias("revenue_1year_ago"),
     )
@@ -91,7 +91,7 @@ def revenue_moving_average_by(fct: DataFrame, by: str = "payment_method", n: int
         by,
         "order_date",
         "revenue",
-        moving_average(series, "revenue", "order_date", n, (by,)).alias(f"revenue_{n}row_ma"),
+        moving_average("revenue", "order_date", n, (by,)).alias(f"revenue_{n}row_ma"),
     )
 
 

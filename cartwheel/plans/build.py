@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,20 +171,12 @@ class NightlyBuild:
         return done
 
     def suites(self) -> list[q.TableChecks]:
-        dim = self.spark.read.parquet(self.table_path("dim_customers"))
-        fct = self.spark.read.parquet(self.table_path("fct_orders"))
-        w = self.w
-        staged = checks.staging_suite_checks(w)
-
-        class Built:
-            pass
-
-        built = Built()
-        built.dim_customers = dim
-        built.fct_orders = fct
-        built.customer_lifetime_value = self.table("customer_lifetime_value")
-        built.daily_revenue = self.table("daily_revenue")
-        return staged + checks.marts_suite_checks(built)
+        """Staging checks on the staged views and mart checks on the tables this build wrote."""
+        marts = checks.marts_checks(
+            self.table("dim_customers"), self.table("fct_orders"),
+            self.table("customer_lifetime_value"), self.table("daily_revenue"),
+        )
+        return checks.staging_suite_checks(self.w) + marts
 
     def run_checks(self) -> DataFrame:
         suite = self.suites()
@@ -273,6 +263,3 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration, throughput and cost of every run in the run log."""
     return runs.run_metrics(read_table(spark, tables_dir, "model_runs"))
 
-
-def new_run_id() -> str:
-    return f"run-{time.strftime('%Y%m%d')}-{uuid.uuid4().hex[:8]}"

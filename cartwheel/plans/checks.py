@@ -332,8 +332,13 @@ def intermediate_suite_checks(w: Warehouse) -> list[q.TableChecks]:
 
 
 def marts_suite_checks(w: Warehouse) -> list[q.TableChecks]:
+    return marts_checks(w.dim_customers, w.fct_orders, w.customer_lifetime_value, w.daily_revenue)
+
+
+def marts_checks(dim: DataFrame, fct: DataFrame, ltv: DataFrame, daily: DataFrame) -> list[q.TableChecks]:
+    """The mart suite over given dimension, fact and metric tables."""
     return [
-        q.TableChecks("dim_customers", w.dim_customers, [
+        q.TableChecks("dim_customers", dim, [
             q.not_null("dim_customers", "customer_key"),
             q.unique("dim_customers", "customer_key"),
             q.not_null("dim_customers", "customer_id"),
@@ -342,22 +347,22 @@ def marts_suite_checks(w: Warehouse) -> list[q.TableChecks]:
             q.not_null("dim_customers", "lifetime_value"),
             q.between("dim_customers", "lifetime_value", 0, None),
         ]),
-        q.TableChecks("fct_orders", w.fct_orders, [
+        q.TableChecks("fct_orders", fct, [
             q.not_null("fct_orders", "order_key"),
             q.unique("fct_orders", "order_key"),
             q.not_null("fct_orders", "order_id"),
             q.unique("fct_orders", "order_id"),
             q.not_null("fct_orders", "customer_key"),
-            q.relationships("fct_orders", "customer_key", w.dim_customers, "customer_key"),
+            q.relationships("fct_orders", "customer_key", dim, "customer_key"),
             q.not_null("fct_orders", "order_total"),
             q.between("fct_orders", "order_total", 0, None),
         ]),
-        q.TableChecks("customer_lifetime_value", w.customer_lifetime_value, [
+        q.TableChecks("customer_lifetime_value", ltv, [
             q.not_null("customer_lifetime_value", "customer_id"),
             q.unique("customer_lifetime_value", "customer_id"),
             q.not_null("customer_lifetime_value", "total_revenue"),
         ]),
-        q.TableChecks("daily_revenue", w.daily_revenue, [
+        q.TableChecks("daily_revenue", daily, [
             q.not_null("daily_revenue", "date_day"),
             q.unique("daily_revenue", "date_day"),
             q.not_null("daily_revenue", "total_revenue"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import event_metrics as em
 from cartwheel.operators import events as ev
 from cartwheel.operators import staging
-from cartwheel.plans.events import DEFAULT_BATCH_ID, EventData
+from cartwheel.plans.events import DEFAULT_BATCH_ID
 from cartwheel.plans.warehouse import Warehouse
 from cartwheel.session import fresh_dir, use_utc
 from cartwheel.sources import store

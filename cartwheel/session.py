@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,3 @@ def is_local_path(path: str) -> bool:
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def path_exists(path: str) -> bool:
-    """Existence test for local paths; other file systems are probed by reading."""
-    return os.path.exists(local_path(path))

@@ -1,7 +1,5 @@
 """Plan shape: no Python in the hot path, filters at the scan, one scan for fused checks."""
 
-import datetime as dt
-
 import pytest
 
 from cartwheel.operators import incremental as inc

@@ -1,7 +1,5 @@
 """Checks pass and fail on built rows and behave on empty tables."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
