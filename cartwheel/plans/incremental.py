@@ -7,6 +7,7 @@ the table as it stands after its last load.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from cartwheel.sources import store
 from cartwheel.sources.tables import read_table
 
 UTC = dt.timezone.utc
+log = logging.getLogger(__name__)
 # Orders dated on or after this day arrive in the second load of the demo jobs.
 SECOND_LOAD_FROM = dt.date(2025, 5, 1)
 
@@ -144,7 +146,8 @@ def hourly_metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = store.VersionedTable(spark, f"{base}/hourly_metrics")
     early = data.valid.filter(F.col("created_at") < F.lit(HOURLY_FIRST_LOAD_BEFORE))
     upsert_hours(table, early, em.DEFAULT_START, em.DEFAULT_END)
-    result, _ = upsert_hours(table, data.valid, HOURLY_RELOAD_FROM, em.DEFAULT_END)
+    result, hours = upsert_hours(table, data.valid, HOURLY_RELOAD_FROM, em.DEFAULT_END)
+    log.info("hourly metrics upsert processed %d hours", hours)
     return result
 
 
