@@ -55,25 +55,37 @@ def _seconds(a: Column, b: Column) -> Column:
 def hourly_aggregates(events: DataFrame) -> DataFrame:
     """Per hour with events: counts, distinct users, revenue and mean session span in the hour.
 
-    Session spans need their own grouping per (hour, session); both groupings
-    are small once aggregated and are joined on the hour.
+    One scan feeds one pipeline: events are grouped per (hour, session), which
+    carries the counts, the session's first and last event time and its small
+    set of users; each session row is then spread over its users and a single
+    per-hour aggregation counts session measures once (first position) and
+    users distinctly. No hour's sessions are gathered into one list.
     """
-    by_hour = events.withColumn("hour", F.date_trunc("hour", "timestamp"))
-    counts = by_hour.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_if(is_type("page_view")).alias("page_views"),
-        F.count_if(is_type("purchase")).alias("purchases"),
-        revenue_sum().alias("total_revenue"),
-    )
-    spans = (
-        by_hour.filter(F.col("session_id").isNotNull())
+    per_session = (
+        events.withColumn("hour", F.date_trunc("hour", "timestamp"))
         .groupBy("hour", "session_id")
-        .agg(_seconds(F.min("timestamp"), F.max("timestamp")).alias("span"))
-        .groupBy("hour")
-        .agg(F.avg("span").alias("avg_session_duration"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(is_type("page_view")).alias("views"),
+            F.count_if(is_type("purchase")).alias("buys"),
+            F.sum(purchase_revenue()).alias("revenue"),
+            _seconds(F.min("timestamp"), F.max("timestamp")).alias("span"),
+            F.collect_set("user_id").alias("users"),
+        )
+    )
+    spread = per_session.select(
+        "hour", "session_id", "n", "views", "buys", "revenue", "span",
+        F.posexplode_outer("users").alias("pos", "user_id"),
+    )
+    once = F.col("pos").isNull() | (F.col("pos") == 0)
+    return spread.groupBy("hour").agg(
+        F.sum(F.when(once, F.col("n"))).alias("total_events"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.sum(F.when(once, F.col("views"))).alias("page_views"),
+        F.sum(F.when(once, F.col("buys"))).alias("purchases"),
+        F.coalesce(F.sum(F.when(once, F.col("revenue"))), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
+        F.avg(F.when(once & F.col("session_id").isNotNull(), F.col("span"))).alias("avg_session_duration"),
     )
-    return counts.join(spans, "hour", "left").select(*HOURLY_COLUMNS)
 
 
 def hour_spine(spark, start: dt.datetime, end: dt.datetime) -> DataFrame:
