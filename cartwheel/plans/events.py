@@ -44,21 +44,33 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EventData(spark, tables_dir).validated
 
 
-def route_events(validated: DataFrame, store_path: str, quarantine_path: str, batch_id: str) -> DataFrame:
-    """Append valid events to the store and invalid ones, with errors, to the quarantine.
+STORED = "events"
+QUARANTINED = "quarantine"
 
-    Returns the quarantine rows of this batch, read back.
-    """
-    store.append(ev.valid_events(validated), store_path, batch_id)
-    store.append(ev.quarantined_events(validated), quarantine_path, batch_id)
-    return store.read_store(validated.sparkSession, quarantine_path)
+
+def route_events(validated: DataFrame, path: str, batch_id: str) -> dict[str, int]:
+    """Append a validated batch in one pass: valid events to the store route, the rest with errors to quarantine."""
+    route = F.when(F.col("is_valid"), F.lit(STORED)).otherwise(F.lit(QUARANTINED))
+    rows = validated.select(*ev.EVENT_COLUMNS, "errors", route.alias(store.ROUTE))
+    return store.append_routed(
+        rows, path, batch_id, {"events": F.count(F.lit(1)), "valid": F.count_if(F.col(store.ROUTE) == STORED)}
+    )
+
+
+def stored_events(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_route(spark, path, STORED, ev.EVENT_COLUMNS)
+
+
+def quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_route(spark, path, QUARANTINED, ev.EVENT_COLUMNS + ["errors"])
 
 
 def split_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events go to the event store; the invalid ones are returned from the quarantine."""
     data = EventData(spark, tables_dir)
-    base = fresh_dir(spark, "split_valid_events")
-    return route_events(data.validated, f"{base}/events", f"{base}/quarantine", DEFAULT_BATCH_ID)
+    path = f"{fresh_dir(spark, 'split_valid_events')}/events"
+    route_events(data.validated, path, DEFAULT_BATCH_ID)
+    return quarantine(spark, path)
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import event_metrics as em
@@ -131,25 +131,40 @@ def checked_payloads(payloads: DataFrame) -> DataFrame:
     ).withColumn("is_valid", F.col("parse_ok") & (F.size("errors") == 0))
 
 
-def ingest_batch(payloads: DataFrame, store_path: str, quarantine_path: str, batch_id: str) -> dict:
-    """Parse and validate a batch of payloads; append valid events and quarantine the rest.
+STORED = "events"
+QUARANTINED = "quarantine"
+QUARANTINE_COLUMNS = ["ingest_seq", "parse_ok", "payload", "errors"]
 
-    Counts come from the two writes themselves, with no extra pass.
+
+def payload_route() -> Column:
+    return F.when(F.col("is_valid"), F.lit(STORED)).otherwise(F.lit(QUARANTINED))
+
+
+def ingest_batch(payloads: DataFrame, path: str, batch_id: str) -> dict:
+    """Parse and validate a batch of payloads in one pass: valid events stored, the rest quarantined.
+
+    Stored rows keep the sequence number and event columns; quarantined rows
+    keep the raw text and errors. Counts are observed during the write.
     """
     checked = checked_payloads(payloads)
-    valid = store.append(checked.filter(F.col("is_valid")).select(*STORE_COLUMNS), store_path, batch_id)
-    quarantine = checked.filter(~F.col("is_valid")).select("ingest_seq", "parse_ok", "payload", "errors")
-    obs = Observation()
-    observed = quarantine.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if("parse_ok").alias("parsed"))
-    store.append(observed, quarantine_path, batch_id)
-    bad = obs.get
-    return {
-        "batch_id": batch_id,
-        "payloads": valid + int(bad["n"]),
-        "parsed": valid + int(bad["parsed"]),
-        "valid": valid,
-        "quarantined": int(bad["n"]),
-    }
+    routed = checked.withColumn(store.ROUTE, payload_route()).drop("is_valid")
+    counts = store.append_routed(
+        routed, path, batch_id,
+        {
+            "payloads": F.count(F.lit(1)),
+            "parsed": F.count_if("parse_ok"),
+            "valid": F.count_if(F.col(store.ROUTE) == STORED),
+        },
+    )
+    return {"batch_id": batch_id, **counts, "quarantined": counts["payloads"] - counts["valid"]}
+
+
+def ingested_events(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_route(spark, path, STORED, STORE_COLUMNS)
+
+
+def quarantined_payloads(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_route(spark, path, QUARANTINED, QUARANTINE_COLUMNS)
 
 
 def event_batch_ingest(spark: SparkSession, tables_dir: str, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
@@ -157,7 +172,7 @@ def event_batch_ingest(spark: SparkSession, tables_dir: str, batch_id: str = DEF
     use_utc(spark)
     base = fresh_dir(spark, "event_batch_ingest")
     payloads = read_table(spark, tables_dir, "event_payloads")
-    c = ingest_batch(payloads, f"{base}/events", f"{base}/quarantine", batch_id)
+    c = ingest_batch(payloads, f"{base}/ingested", batch_id)
     return spark.createDataFrame(
         [(c["batch_id"], c["payloads"], c["parsed"], c["valid"], c["quarantined"])],
         "batch_id string, payloads bigint, parsed bigint, valid bigint, quarantined bigint",

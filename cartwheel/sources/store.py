@@ -20,7 +20,7 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.session import is_local_path, local_path
@@ -164,6 +164,28 @@ def append(df: DataFrame, path: str, batch_id: str) -> int:
     return write_counted(df, target, mode="errorifexists")
 
 
+ROUTE = "route"
+
+
+def append_routed(df: DataFrame, path: str, batch_id: str, counts: dict[str, Column]) -> dict[str, int]:
+    """Append ``df`` once, split by its ``route`` column into ``route=<name>`` folders.
+
+    Routing (for example stored versus quarantined events) costs one pass
+    over the input instead of one per destination. Returns ``counts``
+    observed while writing.
+    """
+    obs = Observation()
+    observed = df.observe(obs, *[c.alias(k) for k, c in counts.items()])
+    target = f"{path.rstrip('/')}/batch_id={batch_id}/append_id={uuid.uuid4().hex}"
+    observed.write.mode("errorifexists").partitionBy(ROUTE).parquet(target)
+    return {k: int(v) for k, v in obs.get.items()}
+
+
+def read_route(spark: SparkSession, path: str, route: str, columns: list[str]) -> DataFrame:
+    """The rows of one route of a routed store, with ``columns``."""
+    return spark.read.parquet(path).filter(F.col(ROUTE) == route).select(*columns)
+
+
 def read_store(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Every row ever appended to the store, with the store's own columns."""
     df = spark.read.parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import event_metrics as em
 from cartwheel.operators import events as ev
-from cartwheel.plans.jobs import STORE_COLUMNS, checked_payloads
+from cartwheel.plans.jobs import QUARANTINE_COLUMNS, QUARANTINED, STORE_COLUMNS, STORED, checked_payloads, payload_route
 from cartwheel.session import use_utc
 from cartwheel.sources import store
 from cartwheel.sources.tables import schema_of
@@ -45,33 +45,34 @@ def _start(writer, checkpoint: str, continuous: bool, trigger_seconds: int) -> S
 
 
 def run_payload_ingest(
-    spark: SparkSession, landing: str, store_path: str, quarantine_path: str, checkpoint: str,
+    spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
 ) -> StreamingQuery:
-    """Parse and validate arriving payloads; valid events to the store, the rest to quarantine.
+    """Parse and validate arriving payloads; valid events to the store route, the rest to quarantine.
 
     Landed files hold at most one batch of payloads each, so ``files_per_batch``
-    bounds the payloads of a micro-batch. Each batch writes ``batch=<id>``
-    folders in both sinks, so a replayed batch replaces its own output.
+    bounds the payloads of a micro-batch. Each micro-batch is written once, split
+    by route, into its own ``batch=<id>`` folder, so a replayed batch replaces
+    its own output.
     """
     use_utc(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_payloads(batch)
-        folder = f"batch={int(batch_id):012d}"
-        checked.filter(F.col("is_valid")).select(*STORE_COLUMNS).write.mode("overwrite").parquet(
-            f"{store_path}/{folder}"
-        )
-        checked.filter(~F.col("is_valid")).select("ingest_seq", "parse_ok", "payload", "errors").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_path}/{folder}")
+        routed = checked_payloads(batch).withColumn(store.ROUTE, payload_route()).drop("is_valid")
+        routed.write.mode("overwrite").partitionBy(store.ROUTE).parquet(f"{output}/batch={int(batch_id):012d}")
 
     stream = landed(spark, landing, "event_payloads", files_per_batch)
     return _start(stream.writeStream.foreachBatch(process), checkpoint, continuous, trigger_seconds)
 
 
-def read_ingested(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*STORE_COLUMNS)
+def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """Stored events of a payload ingest stream."""
+    return store.read_route(spark, output, STORED, STORE_COLUMNS)
+
+
+def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """Quarantined payloads of a payload ingest stream, with raw text and errors."""
+    return store.read_route(spark, output, QUARANTINED, QUARANTINE_COLUMNS)
 
 
 def run_event_enrichment(
@@ -156,11 +157,12 @@ def run_hourly_processor(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = ev.valid_events(ev.validate_events(batch)).withColumn("event_date", F.to_date("timestamp"))
-        valid.write.mode("overwrite").partitionBy("event_date").parquet(f"{event_store}/batch={int(batch_id):012d}")
-        dates = [r.event_date for r in valid.select("event_date").distinct().collect()]
-        if not dates:
+        folder = f"{event_store}/batch={int(batch_id):012d}"
+        if store.write_counted(valid, folder, partition_by=("event_date",)) == 0:
             return
-        touched = valid.select(F.date_trunc("hour", "timestamp").alias("hour")).distinct()
+        written = spark.read.parquet(folder)
+        dates = [r.event_date for r in written.select("event_date").distinct().collect()]
+        touched = written.select(F.date_trunc("hour", "timestamp").alias("hour")).distinct()
         stored = spark.read.parquet(event_store).filter(F.col("event_date").isin(dates)).select(*ev.EVENT_COLUMNS)
         in_touched = stored.withColumn("hour", F.date_trunc("hour", "timestamp")).join(touched, "hour", "left_semi")
         store.ChangeLog(spark, output, ["hour"]).write_batch(em.hourly_aggregates(in_touched.drop("hour")), batch_id)

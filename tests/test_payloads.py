@@ -5,9 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from cartwheel.plans.jobs import checked_payloads, ingest_batch
+from cartwheel.plans.jobs import checked_payloads, ingest_batch, ingested_events, quarantined_payloads
 from cartwheel.sources.payloads import parse_event_payloads
-from cartwheel.sources.store import read_store
 from tests.builders import table, ts
 
 GOOD = (
@@ -71,11 +70,11 @@ def test_non_objects_are_flagged_not_dropped(parsed, seq):
 def test_batch_ingest_counts(spark, tmp_path):
     rows = [(i, ts("2025-05-01 06:00:00"), p) for i, p in enumerate(PAYLOADS)]
     payloads = table(spark, "event_payloads", rows)
-    counts = ingest_batch(payloads, str(tmp_path / "events"), str(tmp_path / "quarantine"), "b1")
+    counts = ingest_batch(payloads, str(tmp_path / "ingested"), "b1")
     assert counts == {"batch_id": "b1", "payloads": 10, "parsed": 6, "valid": 1, "quarantined": 9}
-    stored = read_store(spark, str(tmp_path / "events"))
+    stored = ingested_events(spark, str(tmp_path / "ingested"))
     assert [r.ingest_seq for r in stored.collect()] == [0]
-    quarantined = read_store(spark, str(tmp_path / "quarantine")).collect()
+    quarantined = quarantined_payloads(spark, str(tmp_path / "ingested")).collect()
     assert {r.ingest_seq for r in quarantined} == set(range(1, 10))
     assert all(r.errors for r in quarantined)
 

@@ -83,11 +83,11 @@ def test_windowed_metrics_within_bounds(spark, sf001, events_df, tmp_path):
 
 def test_payload_stream_equals_batch_ingest(spark, sf001, tmp_path):
     payloads = read_table(spark, sf001, "event_payloads")
-    st, q, ckpt = str(tmp_path / "store"), str(tmp_path / "q"), str(tmp_path / "ckpt")
-    two_phase(spark, payloads, ["ingest_seq"], tmp_path, lambda l: jobs.run_payload_ingest(spark, l, st, q, ckpt))
-    got = jobs.read_ingested(spark, st)
+    out, ckpt = str(tmp_path / "ingested"), str(tmp_path / "ckpt")
+    two_phase(spark, payloads, ["ingest_seq"], tmp_path, lambda l: jobs.run_payload_ingest(spark, l, out, ckpt))
+    got = jobs.read_ingested(spark, out)
     want = checked_payloads(payloads).filter("is_valid").select(*STORE_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    quarantined = spark.read.parquet(q).count()
+    quarantined = jobs.read_quarantined(spark, out).count()
     assert got.count() + quarantined == payloads.count()
