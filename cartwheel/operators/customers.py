@@ -145,3 +145,20 @@ def dim_customers(customer_orders: DataFrame) -> DataFrame:
         F.coalesce(F.col("customer_status") == "active", F.lit(False)).alias("is_active"),
         F.coalesce(F.col("return_rate") > HIGH_RETURN_RATE, F.lit(False)).alias("is_high_return_customer"),
     )
+
+
+def segment_summary(customer_orders: DataFrame) -> DataFrame:
+    """Customers, lifetime value and orders per (value segment, churn status).
+
+    Repeated customer rows are reduced to one per customer first, so a
+    customer counts once; both steps combine partially before shuffling.
+    """
+    per_customer = customer_orders.groupBy("customer_id", "value_segment", "customer_status").agg(
+        F.max("lifetime_value").alias("value"), F.max("total_orders").alias("orders")
+    )
+    return per_customer.groupBy("value_segment", "customer_status").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("value").cast("decimal(30,2)").alias("total_lifetime_value"),
+        (F.sum("value").cast("double") / F.count(F.lit(1))).alias("avg_lifetime_value"),
+        F.sum("orders").cast("bigint").alias("total_orders"),
+    )

@@ -203,3 +203,32 @@ def approx_hourly_unique_users(
             F.approx_count_distinct("user_id", rsd).alias("approx_unique_users"),
         )
     )
+
+
+def conversion_funnel(enriched: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
+    """Per UTC day and device category: sessions, and sessions that viewed, added to cart and purchased.
+
+    Sessions are reduced to flags per (day, device, session) first, so a long
+    session is combined map-side before the per-day counts.
+    """
+    per_session = (
+        enriched.filter(in_range(start, end) & F.col("session_id").isNotNull())
+        .groupBy("event_date", "device_category", "session_id")
+        .agg(
+            F.bool_or(is_type("page_view")).alias("viewed"),
+            F.bool_or(is_type("add_to_cart")).alias("carted"),
+            F.bool_or(is_type("purchase")).alias("purchased"),
+        )
+    )
+    counts = per_session.groupBy("event_date", "device_category").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("viewed").alias("viewing_sessions"),
+        F.count_if("carted").alias("cart_sessions"),
+        F.count_if("purchased").alias("purchase_sessions"),
+    )
+    return counts.withColumns(
+        {
+            "view_to_cart_rate": F.try_divide(F.col("cart_sessions").cast("double"), F.col("viewing_sessions")),
+            "cart_to_purchase_rate": F.try_divide(F.col("purchase_sessions").cast("double"), F.col("cart_sessions")),
+        }
+    )

@@ -116,3 +116,24 @@ def revenue_pivot(fct: DataFrame, by: str = "payment_method", values: list[str]
         "date_day",
         *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("decimal(20,2)").alias(f"revenue_{v}") for v in values],
     )
+
+
+def revenue_drift(full: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Days where an incrementally loaded daily table differs from a full recomputation.
+
+    Back-dated orders that arrive after their day was loaded are not counted
+    by the incremental load; this shows, per day, the revenue and orders it
+    misses. Both inputs hold one row per day, so the join is small.
+    """
+    f = full.select("date_day", F.col("total_revenue").alias("full_revenue"), F.col("total_orders").alias("full_orders"))
+    lo = loaded.select("date_day", F.col("total_revenue").alias("loaded_revenue"), F.col("total_orders").alias("loaded_orders"))
+    joined = f.join(lo, "date_day", "full")
+    zero = F.lit(0).cast("decimal(20,2)")
+    out = joined.select(
+        "date_day",
+        F.coalesce("full_revenue", zero).alias("full_revenue"),
+        F.coalesce("loaded_revenue", zero).alias("loaded_revenue"),
+        (F.coalesce("full_revenue", zero) - F.coalesce("loaded_revenue", zero)).cast("decimal(21,2)").alias("missing_revenue"),
+        (F.coalesce("full_orders", F.lit(0)) - F.coalesce("loaded_orders", F.lit(0))).cast("bigint").alias("missing_orders"),
+    )
+    return out.filter((F.col("missing_revenue") != 0) | (F.col("missing_orders") != 0))

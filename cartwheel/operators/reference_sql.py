@@ -77,6 +77,9 @@ MODEL_INPUTS = {
     "store_failures": ["staging_suite"],
     "warehouse_quality_gate": ["staging_suite", "intermediate_suite", "marts_suite"],
     "event_quality_gate": ["raw_events_suite", "hourly_metrics_suite"],
+    "customer_segment_summary": ["int_customer_orders"],
+    "conversion_funnel": ["enrich_events"],
+    "late_order_revenue": ["daily_revenue", "daily_revenue_incremental"],
     "nightly_warehouse_build": [
         "stg_customers", "stg_orders", "stg_products", "int_customer_orders", "int_order_items", "dim_customers",
         "fct_orders", "customer_lifetime_value", "daily_revenue",

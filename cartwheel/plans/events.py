@@ -140,6 +140,11 @@ def approx_hourly_unique_users(spark: SparkSession, tables_dir: str) -> DataFram
     return em.approx_hourly_unique_users(EventData(spark, tables_dir).valid)
 
 
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and device category in May 2025: sessions that viewed, added to cart and purchased."""
+    return em.conversion_funnel(ev.enrich_events(EventData(spark, tables_dir).valid))
+
+
 def parse_event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw request bodies parsed into typed events, unparsable ones flagged."""
     use_utc(spark)

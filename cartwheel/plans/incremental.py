@@ -76,6 +76,12 @@ def load_customer_ltv(table: store.VersionedTable, fct: DataFrame, as_of: dt.dat
     return store.upsert(table, delta, ["customer_id"])
 
 
+def late_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the revenue and orders the incrementally loaded daily table misses against a full rebuild."""
+    loaded = daily_revenue_incremental(spark, tables_dir)
+    return metrics.revenue_drift(Warehouse(spark, tables_dir).daily_revenue, loaded)
+
+
 def customer_ltv_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime value loaded as of 2025-04-30, then updated as of 2025-06-01 for changed customers."""
     base = fresh_dir(spark, "customer_ltv_incremental")

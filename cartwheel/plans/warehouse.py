@@ -169,6 +169,11 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keyed_table(spark, "daily_revenue", Warehouse(spark, tables_dir).daily_revenue, ["date_day"])
 
 
+def customer_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, lifetime value and orders per value segment and churn status."""
+    return cust.segment_summary(Warehouse(spark, tables_dir).int_customer_orders)
+
+
 def revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed revenue per day, one column per payment method."""
     return metrics.revenue_pivot(Warehouse(spark, tables_dir).fct_orders)
