@@ -89,8 +89,7 @@ class NightlyBuild:
         return self.spark.read.parquet(self.table_path(model))
 
     def _view(self, model: str, df: DataFrame) -> int:
-        df.createOrReplaceTempView(model)
-        return df.count()
+        return store.materialize(df, model, "view").count()
 
     def _build(self, model: str) -> int:
         w = self.w
@@ -152,7 +151,7 @@ class NightlyBuild:
             for model in MODELS:
                 if model in skip:
                     if model in VIEWS:
-                        getattr(self.w, model).createOrReplaceTempView(model)
+                        store.materialize(getattr(self.w, model), model, "view")
                     continue
                 if model == stop_before:
                     self._audit([runs.ModelRun(self.run_id, model, _now(), None, None, "error")])

@@ -47,6 +47,29 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(
+    df: DataFrame, name: str, kind: str, path: str | None = None, comments: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish a model: ``view`` (a temporary view), ``table`` (rebuilt at ``path``) or ``ephemeral`` (inlined).
+
+    ``comments`` become column descriptions in the schema metadata, which a
+    rebuilt table keeps in its Parquet footers.
+    """
+    if comments:
+        for col, text in comments.items():
+            df = df.withMetadata(col, {"comment": text})
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path")
+        return write_table(df, path)
+    if kind == "ephemeral":
+        return df
+    raise ValueError(f"unknown materialization {kind!r}")
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` and return the number of rows written, counted during the write."""
     obs = Observation()

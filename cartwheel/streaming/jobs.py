@@ -16,13 +16,22 @@ from cartwheel.session import use_utc
 from cartwheel.sources import store
 from cartwheel.sources.tables import schema_of
 
-# Micro-batch sizes by environment (payloads or landed files per batch).
+# Micro-batch sizes by environment (payloads per landed file, one file per batch).
 BATCH_SIZES = {"testing": 10, "development": 100, "production": 1000}
 # Window lengths and trigger intervals by environment, in seconds.
 WINDOW_SECONDS = {"testing": 60, "development": 300, "production": 900}
 TRIGGER_SECONDS = {"testing": 10, "development": 60, "production": 300}
 
 
+def environment_settings(environment: str) -> dict:
+    """Batch size, window minutes and trigger seconds of an environment."""
+    return {
+        "batch_size": BATCH_SIZES[environment],
+        "window_minutes": WINDOW_SECONDS[environment] // 60,
+        "trigger_seconds": TRIGGER_SECONDS[environment],
+    }
+
+
 def landed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of the Parquet files landed in ``path``, oldest first."""
     return (

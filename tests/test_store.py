@@ -85,3 +85,15 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     out = store.upsert(t, spark.createDataFrame([(2, "b")], "k bigint, v string"), ["k"])
     assert t.current_version() == 3
     assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "b")]
+
+
+def test_materialize_kinds(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    view = store.materialize(df, "cartwheel_test_view", "view", comments={"k": "the key"})
+    assert spark.table("cartwheel_test_view").count() == 1
+    assert view.schema["k"].metadata == {"comment": "the key"}
+    table = store.materialize(df, "t", "table", str(tmp_path / "t"), comments={"v": "a value"})
+    assert table.schema["v"].metadata == {"comment": "a value"}
+    assert store.materialize(df, "e", "ephemeral") is df
+    with pytest.raises(ValueError):
+        store.materialize(df, "x", "snapshot")

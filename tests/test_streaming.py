@@ -91,3 +91,8 @@ def test_payload_stream_equals_batch_ingest(spark, sf001, tmp_path):
     assert got.exceptAll(want).count() == 0
     quarantined = jobs.read_quarantined(spark, out).count()
     assert got.count() + quarantined == payloads.count()
+
+
+def test_environment_settings():
+    assert jobs.environment_settings("production") == {"batch_size": 1000, "window_minutes": 15, "trigger_seconds": 300}
+    assert jobs.environment_settings("testing")["window_minutes"] == 1
