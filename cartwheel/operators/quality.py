@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.sources import store
+
 ERROR = "error"
 WARNING = "warning"
 
@@ -356,11 +358,12 @@ def failed_errors(summary: DataFrame) -> list[str]:
 
 
 def store_failures(suite: Sequence[TableChecks], path: str) -> DataFrame:
-    """Write the violating rows of every failing rule under ``path/<table>/check_name=<rule>``.
+    """Write the violating rows of every failing rule under ``path/<table>``, by ``check_name``.
 
-    Row rules of a table share one scan; each write replaces only the folders
-    of checks that have failures now. Returns (check_name, rows_stored) read
-    back from what was written.
+    Row rules of a table share one scan. Each run writes a new version of a
+    table's failures, which replaces the earlier stored failures of its
+    checks; passing checks store nothing. Returns (check_name, rows_stored)
+    read back from what was written.
     """
     spark = suite[0].df.sparkSession
     written = []
@@ -377,17 +380,9 @@ def store_failures(suite: Sequence[TableChecks], path: str) -> DataFrame:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        target = f"{path.rstrip('/')}/{tc.table}"
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("check_name")
-            .parquet(target)
-        )
-        written.append((target, rows.schema))
+        written.append(store.write_table(rows, f"{path.rstrip('/')}/{tc.table}", partition_by=("check_name",)))
     out = None
-    for target, schema in written:
-        back = spark.read.schema(schema).parquet(target)
+    for back in written:
         part = back.groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_stored"))
         out = part if out is None else out.unionByName(part)
     if out is None:

@@ -86,7 +86,7 @@ class NightlyBuild:
     def table(self, model: str) -> DataFrame:
         if model in INCREMENTAL:
             return store.VersionedTable(self.spark, self.table_path(model)).read()
-        return self.spark.read.parquet(self.table_path(model))
+        return store.read_table_version(self.spark, self.table_path(model))
 
     def _view(self, model: str, df: DataFrame) -> int:
         return store.materialize(df, model, "view").count()
@@ -98,12 +98,12 @@ class NightlyBuild:
         if model == "dim_customers":
             return store.write_counted(w.dim_customers, self.table_path(model))
         if model == "fct_orders":
-            dim = self.spark.read.parquet(self.table_path("dim_customers"))
+            dim = self.table("dim_customers")
             from cartwheel.operators.orders import fct_orders
 
             fct = fct_orders(w.stg_orders, dim, w.order_item_totals)
             return store.write_counted(fct, self.table_path(model))
-        fct = self.spark.read.parquet(self.table_path("fct_orders"))
+        fct = self.table("fct_orders")
         table = store.VersionedTable(self.spark, self.table_path(model))
         if model == "customer_lifetime_value":
             out = load_customer_ltv(table, fct, self.as_of)
@@ -179,9 +179,9 @@ class NightlyBuild:
 
     def run_checks(self) -> DataFrame:
         suite = self.suites()
-        store.write_table(q.run_suite(suite), f"{self.dir}/check_results/run_id={self.run_id}")
+        results = store.write_table(q.run_suite(suite), f"{self.dir}/check_results/run_id={self.run_id}")
         q.store_failures(suite, f"{self.dir}/check_failures")
-        return self.spark.read.parquet(f"{self.dir}/check_results/run_id={self.run_id}")
+        return results
 
     def record_run_cost(self) -> DataFrame:
         log = store.read_store(self.spark, self.run_log, runs.RUN_LOG_SCHEMA_COLUMNS)

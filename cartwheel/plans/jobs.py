@@ -37,10 +37,9 @@ def customer_counts(customers: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def customer_aggregation(spark: SparkSession, tables_dir: str, output: str, run_date: dt.date) -> DataFrame:
-    """Write one run date's customer counts into its ``run_date=`` partition and return it."""
+    """Write one run date's customer counts as a new version of its ``run_date=`` partition and return it."""
     counts = customer_counts(Warehouse(spark, tables_dir).stg_customers, run_date)
-    store.overwrite_partition(counts, output, "run_date")
-    return store.read_partition(spark, output, counts.schema, "run_date", run_date).select(
+    return store.write_partition(counts, output, "run_date", run_date).select(
         "run_date", "country_code", "customer_segment", "customers_to_date", "new_signups"
     )
 
@@ -68,8 +67,7 @@ def enrich_orders(orders: DataFrame, products: DataFrame, run_date: dt.date) ->
 def order_enrichment(spark: SparkSession, tables_dir: str, output: str, run_date: dt.date) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     enriched = enrich_orders(w.stg_orders, w.stg_products, run_date)
-    store.overwrite_partition(enriched, output, "order_date")
-    return store.read_partition(spark, output, enriched.schema, "order_date", run_date).select(*ENRICHED_ORDER_COLUMNS)
+    return store.write_partition(enriched, output, "order_date", run_date).select(*ENRICHED_ORDER_COLUMNS)
 
 
 def order_enrichment_job(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -96,7 +94,7 @@ def process_events(spark: SparkSession, events: DataFrame, output: str) -> DataF
     """
     enriched = ev.enrich_events(ev.valid_events(ev.validate_events(events)))
     counts = {"enrich_events": store.write_counted(enriched, f"{output}/enrich_events", partition_by=("event_date",))}
-    stored = spark.read.parquet(f"{output}/enrich_events").select(*ev.EVENT_COLUMNS)
+    stored = store.read_table_version(spark, f"{output}/enrich_events", enriched.schema).select(*ev.EVENT_COLUMNS)
     derived = {
         "user_sessions": em.user_sessions(stored),
         "product_interactions": em.product_interactions(stored),

@@ -1,16 +1,19 @@
-"""Parquet table stores for jobs that rebuild, upsert, append or overwrite partitions.
+"""Parquet table stores for jobs that rebuild, upsert, append or replace partitions.
 
-Parquet files are immutable and Spark will not overwrite a table it is
-reading, so every change is a new folder:
+Parquet files are immutable, Spark will not overwrite a table it is reading,
+and nothing here deletes what a caller points it at. Every change is a new
+folder, and readers pick the newest committed one:
 
-* ``VersionedTable`` keeps each state of a keyed table as ``version=N``; an
-  upsert reads version N and writes N+1, so readers never see half a write.
+* ``VersionedTable`` keeps each state of a table as ``version=N``; a rebuild
+  or an upsert writes N+1, so readers never see half a write and a job that
+  dies mid-write leaves the previous version current.
+* ``write_partition`` gives each partition value its own versioned folder, so
+  rerunning a date replaces that date only.
 * ``append`` writes each batch to its own ``batch_id=<id>/append_id=<uuid>``
   folder, so concurrent writers never share a temporary folder.
-* ``overwrite_partition`` replaces only the partitions present in the data.
-* ``ChangeLog`` is a keyed sink for streams: each micro-batch is written under
-  its own batch id (a replayed batch rewrites the same folder) and the current
-  table is the latest row per key.
+* ``ChangeLog`` is a keyed sink for streams: each micro-batch attempt is
+  written under its batch id, and the current table is the latest row per key
+  (a replayed batch holds the same rows, so it changes nothing).
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.session import is_local_path, local_path
 
@@ -31,6 +35,7 @@ class SchemaChangeError(ValueError):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds readable Parquet data."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -38,45 +43,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Rebuild a table at ``path`` (overwrite) and return it read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def materialize(
-    df: DataFrame, name: str, kind: str, path: str | None = None, comments: dict[str, str] | None = None
-) -> DataFrame:
-    """Publish a model: ``view`` (a temporary view), ``table`` (rebuilt at ``path``) or ``ephemeral`` (inlined).
-
-    ``comments`` become column descriptions in the schema metadata, which a
-    rebuilt table keeps in its Parquet footers.
-    """
-    if comments:
-        for col, text in comments.items():
-            df = df.withMetadata(col, {"comment": text})
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-        return df
-    if kind == "table":
-        if path is None:
-            raise ValueError("a table needs a path")
-        return write_table(df, path)
-    if kind == "ephemeral":
-        return df
-    raise ValueError(f"unknown materialization {kind!r}")
-
-
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> int:
-    """Write ``df`` and return the number of rows written, counted during the write."""
+def _write_new(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> int:
+    """Write ``df`` to a folder that must not exist yet; returns rows written, counted during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
     return int(obs.get["rows"])
 
 
@@ -117,18 +90,60 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
+    def read(self, version: int | None = None, schema=None) -> DataFrame | None:
+        """The current (or given) version; None before the first commit unless ``schema`` is given."""
         v = self.current_version() if version is None else version
         if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={v}")
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.path}/version={v}")
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
+    def commit(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[int, int]:
+        """Write ``df`` as the next version; returns (version, rows written)."""
         folders = self._folders()
         nxt = (folders[-1][0] if folders else 0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/version={nxt}")
-        return nxt
+        rows = _write_new(df, f"{self.path}/version={nxt}", partition_by)
+        return nxt, rows
+
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Rebuild the table at ``path`` as a new version and return that version read back."""
+    table = VersionedTable(df.sparkSession, path)
+    version, _ = table.commit(df, partition_by)
+    return table.read(version, schema=df.schema if partition_by else None)
+
+
+def write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
+    """Rebuild the table at ``path`` as a new version; returns the rows written."""
+    return VersionedTable(df.sparkSession, path).commit(df, partition_by)[1]
+
+
+def read_table_version(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The current version of a table written by ``write_table`` or ``write_counted``."""
+    return VersionedTable(spark, path).read(schema=schema)
+
+
+def materialize(
+    df: DataFrame, name: str, kind: str, path: str | None = None, comments: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish a model: ``view`` (a temporary view), ``table`` (rebuilt at ``path``) or ``ephemeral`` (inlined).
+
+    ``comments`` become column descriptions in the schema metadata, which a
+    rebuilt table keeps in its Parquet footers.
+    """
+    if comments:
+        for col, text in comments.items():
+            df = df.withMetadata(col, {"comment": text})
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path")
+        return write_table(df, path)
+    if kind == "ephemeral":
+        return df
+    raise ValueError(f"unknown materialization {kind!r}")
 
 
 def check_schema(target: DataFrame, delta: DataFrame) -> None:
@@ -157,7 +172,7 @@ def upsert(table: VersionedTable, delta: DataFrame, keys: list[str], on_schema_c
     if current is not None:
         delta = delta.select(*current.columns)
     merged = merge_keyed(current, delta, keys)
-    version = table.commit(merged)
+    version, _ = table.commit(merged)
     return table.read(version)
 
 
@@ -177,14 +192,37 @@ def upsert_ordered(
     return upsert(table, delta, keys, on_schema_change)
 
 
+def partition_folder(path: str, col: str, value) -> str:
+    return f"{path.rstrip('/')}/{col}={value}"
+
+
+def write_partition(df: DataFrame, path: str, col: str, value) -> DataFrame:
+    """Write the rows for one value of ``col`` as a new version of that partition; other values are untouched.
+
+    ``df`` must hold only rows with ``col`` equal to ``value``. Returns the
+    partition as now stored, with ``col`` restored.
+    """
+    folder = partition_folder(path, col, value)
+    table = VersionedTable(df.sparkSession, folder)
+    version, _ = table.commit(df.drop(col))
+    return read_partition(df.sparkSession, path, col, value, df.schema, version)
+
+
+def read_partition(spark: SparkSession, path: str, col: str, value, schema, version: int | None = None) -> DataFrame:
+    """The current rows of one partition (empty, with ``schema``, when nothing was written)."""
+    kept = [f for f in schema.fields if f.name != col]
+    table = VersionedTable(spark, partition_folder(path, col, value))
+    rows = table.read(version, schema=StructType(kept))
+    return rows.withColumn(col, F.lit(value).cast(schema[col].dataType)).select(*schema.fieldNames())
+
+
 def append(df: DataFrame, path: str, batch_id: str) -> int:
     """Append ``df`` to the store at ``path`` under ``batch_id``; returns rows written.
 
     Each call writes a fresh ``append_id`` folder, so concurrent appends of the
     same batch each land in full and earlier rows are never rewritten.
     """
-    target = f"{path.rstrip('/')}/batch_id={batch_id}/append_id={uuid.uuid4().hex}"
-    return write_counted(df, target, mode="errorifexists")
+    return _write_new(df, f"{path.rstrip('/')}/batch_id={batch_id}/append_id={uuid.uuid4().hex}")
 
 
 ROUTE = "route"
@@ -215,19 +253,21 @@ def read_store(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df.drop("batch_id", "append_id")
 
 
-def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when a micro-batch already has committed output under ``path``."""
+    return _exists(spark, f"{path.rstrip('/')}/batch={int(batch_id):012d}")
 
 
-def read_partition(spark: SparkSession, path: str, schema, partition_col: str, value) -> DataFrame:
-    """One partition of a partitioned table; empty (with ``schema``) when nothing was written."""
-    return spark.read.schema(schema).parquet(path).filter(F.col(partition_col) == F.lit(value))
+def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
+    """Write a micro-batch's rows unless that batch already committed; returns rows written (0 if skipped).
+
+    Each attempt writes its own folder, so a replay after a failure never
+    touches earlier output, and a batch that committed is not written twice.
+    """
+    if batch_committed(df.sparkSession, path, batch_id):
+        return 0
+    target = f"{path.rstrip('/')}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
+    return _write_new(df, target, partition_by)
 
 
 class ChangeLog:
@@ -239,12 +279,13 @@ class ChangeLog:
         self.keys = keys
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id):012d}")
+        target = f"{self.path}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(target)
 
     def current(self) -> DataFrame | None:
         if not _exists(self.spark, self.path):
             return None
-        log = self.spark.read.parquet(self.path)
+        log = self.spark.read.parquet(self.path).drop("attempt")
         cols = [c for c in log.columns if c != "batch"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
         return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

@@ -60,18 +60,15 @@ def run_payload_ingest(
     """Parse and validate arriving payloads; valid events to the store route, the rest to quarantine.
 
     Landed files hold at most one batch of payloads each, so ``files_per_batch``
-    bounds the payloads of a micro-batch. Each micro-batch is written once, split
-    by route, into its own ``batch=<id>`` folder, so a replayed batch replaces
-    its own output.
+    bounds the payloads of a micro-batch. Every payload is written once, split
+    by route, through Spark's Parquet file sink, whose commit log makes the
+    output exactly-once across restarts.
     """
     use_utc(spark)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        routed = checked_payloads(batch).withColumn(store.ROUTE, payload_route()).drop("is_valid")
-        routed.write.mode("overwrite").partitionBy(store.ROUTE).parquet(f"{output}/batch={int(batch_id):012d}")
-
     stream = landed(spark, landing, "event_payloads", files_per_batch)
-    return _start(stream.writeStream.foreachBatch(process), checkpoint, continuous, trigger_seconds)
+    routed = checked_payloads(stream).withColumn(store.ROUTE, payload_route()).drop("is_valid")
+    writer = routed.writeStream.format("parquet").option("path", output).partitionBy(store.ROUTE).outputMode("append")
+    return _start(writer, checkpoint, continuous, trigger_seconds)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -158,18 +155,19 @@ def run_hourly_processor(
 ) -> StreamingQuery:
     """Hourly metrics maintained from newly landed events, late events included.
 
-    Each micro-batch stores its valid events (by date, under its batch id),
-    finds the hours it touches, recomputes those hours from every valid event
-    stored so far (reading only the touched dates) and upserts them by hour.
+    Each micro-batch stores its valid events (by date, under its batch id,
+    once even when the batch is replayed), finds the hours it touches,
+    recomputes those hours from every valid event stored so far (reading only
+    the touched dates) and upserts them by hour.
     """
     use_utc(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = ev.valid_events(ev.validate_events(batch)).withColumn("event_date", F.to_date("timestamp"))
-        folder = f"{event_store}/batch={int(batch_id):012d}"
-        if store.write_counted(valid, folder, partition_by=("event_date",)) == 0:
+        store.write_batch_once(valid, event_store, batch_id, partition_by=("event_date",))
+        if not store.batch_committed(spark, event_store, batch_id):
             return
-        written = spark.read.parquet(folder)
+        written = spark.read.parquet(f"{event_store}/batch={int(batch_id):012d}")
         dates = [r.event_date for r in written.select("event_date").distinct().collect()]
         touched = written.select(F.date_trunc("hour", "timestamp").alias("hour")).distinct()
         stored = spark.read.parquet(event_store).filter(F.col("event_date").isin(dates)).select(*ev.EVENT_COLUMNS)

@@ -15,9 +15,10 @@ def test_customer_aggregation_rerun_replaces_only_its_date(spark, sf001, tmp_pat
     first = jobs.customer_aggregation(spark, sf001, out, dt.date(2025, 5, 30)).collect()
     jobs.customer_aggregation(spark, sf001, out, dt.date(2025, 5, 31))
     again = jobs.customer_aggregation(spark, sf001, out, dt.date(2025, 5, 31)).collect()
-    everything = spark.read.parquet(out)
-    assert everything.filter(F.col("run_date") == F.lit(dt.date(2025, 5, 30))).count() == len(first)
-    assert everything.filter(F.col("run_date") == F.lit(dt.date(2025, 5, 31))).count() == len(again)
+    schema = jobs.customer_counts(spark.createDataFrame([], "customer_id bigint, signup_date date, country_code string, customer_segment string"), dt.date(2025, 5, 31)).schema
+    assert store.read_partition(spark, out, "run_date", dt.date(2025, 5, 30), schema).count() == len(first)
+    assert store.read_partition(spark, out, "run_date", dt.date(2025, 5, 31), schema).count() == len(again)
+    assert store.VersionedTable(spark, f"{out}/run_date=2025-05-31").versions() == [1, 2]
     assert sum(r.customers_to_date for r in again) >= sum(r.customers_to_date for r in first)
 
 
@@ -55,7 +56,7 @@ def test_gate_raises_after_storing_failures(spark, tmp_path):
     with pytest.raises(q.QualityGateError) as err:
         gates.run_gate(suite, str(tmp_path / "failures"), str(tmp_path / "results"))
     assert err.value.failed_checks == ["t.id.not_null", "t.id.unique"]
-    stored = spark.read.parquet(str(tmp_path / "failures" / "s" / "t"))
+    stored = store.read_table_version(spark, str(tmp_path / "failures" / "s" / "t"))
     assert stored.count() == 3
     report = gates.run_gate(suite, str(tmp_path / "f2"), str(tmp_path / "r2"), enforce=False).first()
     assert (report.checks_total, report.checks_passed, report.pass_rate) == (2, 0, 0.0)

@@ -103,5 +103,5 @@ def test_store_failures_writes_each_failing_check(spark, people, tmp_path):
     stored = {r.check_name: r.rows_stored for r in q.store_failures(suite, str(tmp_path)).collect()}
     failed = {r.check_name: r.rows_failed for r in q.run_suite(suite).collect() if r.rows_failed > 0}
     assert stored == failed
-    back = spark.read.parquet(str(tmp_path / "t")).filter(F.col("check_name") == "t.id.unique")
+    back = spark.read.parquet(str(tmp_path / "t" / "version=1")).filter(F.col("check_name") == "t.id.unique")
     assert back.count() == 2 and set(back.columns) >= {"id", "email", "score", "tag"}

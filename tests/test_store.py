@@ -69,12 +69,33 @@ def test_change_log_keeps_latest_per_key(spark, tmp_path):
     assert sorted(map(tuple, log.current().collect())) == [(1, 11), (2, 20)]
 
 
-def test_overwrite_partition_keeps_other_dates(spark, tmp_path):
+def test_write_partition_replaces_only_its_value(spark, tmp_path):
     path = str(tmp_path / "p")
-    store.overwrite_partition(spark.createDataFrame([("2025-01-01", 1), ("2025-01-02", 2)], "d string, n int"), path, "d")
-    store.overwrite_partition(spark.createDataFrame([("2025-01-02", 5)], "d string, n int"), path, "d")
-    rows = sorted((str(r.d), r.n) for r in spark.read.parquet(path).collect())
-    assert rows == [("2025-01-01", 1), ("2025-01-02", 5)]
+    schema = "d string, n int"
+    store.write_partition(spark.createDataFrame([("2025-01-01", 1)], schema), path, "d", "2025-01-01")
+    store.write_partition(spark.createDataFrame([("2025-01-02", 2)], schema), path, "d", "2025-01-02")
+    out = store.write_partition(spark.createDataFrame([("2025-01-02", 5)], schema), path, "d", "2025-01-02")
+    assert [tuple(r) for r in out.collect()] == [("2025-01-02", 5)]
+    first = store.read_partition(spark, path, "d", "2025-01-01", spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in first.collect()] == [("2025-01-01", 1)]
+    empty = store.read_partition(spark, path, "d", "2025-01-03", spark.createDataFrame([], schema).schema)
+    assert empty.count() == 0
+
+
+def test_rebuild_keeps_earlier_versions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    store.write_table(spark.createDataFrame([(1,)], "a int"), path)
+    back = store.write_table(spark.createDataFrame([(2,)], "a int"), path)
+    assert [r.a for r in back.collect()] == [2]
+    assert store.VersionedTable(spark, path).versions() == [1, 2]
+
+
+def test_batch_written_once(spark, tmp_path):
+    path = str(tmp_path / "s")
+    df = spark.createDataFrame([(1,)], "a int")
+    assert store.write_batch_once(df, path, 7) == 1
+    assert store.write_batch_once(df, path, 7) == 0
+    assert spark.read.parquet(path).count() == 1
 
 
 def test_uncommitted_version_is_ignored(spark, tmp_path):
