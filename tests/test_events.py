@@ -185,3 +185,16 @@ def test_approximate_users_close_to_exact(spark, sf001):
     for r in joined:
         assert r.total_events == r.n
         assert abs(r.approx_unique_users - r.exact) <= 0.05 * r.exact
+
+
+def test_latest_events_match_brute_force(spark, sf001):
+    from cartwheel.plans import events
+
+    got = [tuple(r) for r in events.latest_events(spark, sf001, 50).collect()]
+    rows = [tuple(r) for r in events.EventData(spark, sf001).valid.select(*em.LATEST_COLUMNS).collect()]
+    # Brute force: a full sort on (timestamp desc, event_id asc, created_at desc), as stable passes.
+    rows.sort(key=lambda r: r[7], reverse=True)
+    rows.sort(key=lambda r: r[0])
+    rows.sort(key=lambda r: r[2], reverse=True)
+    key = lambda r: (r[2], r[0], r[7])
+    assert [key(r) for r in got] == [key(r) for r in rows[:50]]

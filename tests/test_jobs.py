@@ -67,3 +67,19 @@ def test_warnings_never_fail_the_gate(spark, tmp_path):
     rule = q.RowRule("t.id.never", F.lit(True), F.lit(True), q.WARNING)
     report = gates.run_gate({"s": [q.TableChecks("t", df, [rule])]}, str(tmp_path / "f"), str(tmp_path / "r")).first()
     assert report.checks_failed == 1
+
+
+def test_resume_builds_only_unfinished_models(spark, sf001, tmp_path):
+    log = str(tmp_path / "log")
+    build.seed_run_log(spark, sf001, log)
+    with pytest.raises(build.BuildStopped):
+        build.run_nightly_build(spark, sf001, str(tmp_path / "wh"), log, stop_before="fct_orders")
+    done = build.NightlyBuild(spark, sf001, str(tmp_path / "wh"), log).finished_models()
+    assert done == {"stg_customers", "stg_orders", "stg_products", "int_customer_orders", "int_order_items", "dim_customers"}
+    resumed = build.run_nightly_build(spark, sf001, str(tmp_path / "wh"), log, resume=True)
+    assert store.VersionedTable(spark, str(tmp_path / "wh" / "dim_customers")).versions() == [1]
+    full_log = str(tmp_path / "log2")
+    build.seed_run_log(spark, sf001, full_log)
+    full = build.run_nightly_build(spark, sf001, str(tmp_path / "wh2"), full_log)
+    for m in ["fct_orders", "customer_lifetime_value", "daily_revenue"]:
+        assert sorted(map(tuple, resumed.table(m).collect())) == sorted(map(tuple, full.table(m).collect()))
