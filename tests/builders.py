@@ -44,7 +44,7 @@ def event(**kw) -> tuple:
     return tuple(base[k] for k in order)
 
 
-# The reference seed orders: (id, customer, date, status, payment, total, shipping).
+# Seed orders of a small shop, made up for the tests: (id, customer, date, status, payment, total, shipping).
 SEED_ORDERS = [
     (1001, 1, "2020-02-01", "completed", "cc", "150.00", "10.00"),
     (1002, 1, "2020-03-15", "completed", "cc", "280.50", "15.00"),
@@ -63,7 +63,7 @@ SEED_ORDERS = [
     (1015, 10, "2020-12-15", "completed", "cc", "680.00", "30.00"),
 ]
 
-# The reference seed customers: (id, country, segment).
+# Seed customers of the same shop: (id, country, segment).
 SEED_CUSTOMERS = [
     (1, "USA", "premium"), (2, "UK", "standard"), (3, "USA", "premium"), (4, "CANADA", "standard"),
     (5, "USA", "enterprise"), (6, "MEXICO", "standard"), (7, "USA", "premium"), (8, "SPAIN", "standard"),

@@ -1,4 +1,4 @@
-"""The warehouse models on the reference's seed rows, against values worked out by hand."""
+"""The warehouse models on a small seed shop (15 orders, 10 customers), against values worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
