@@ -93,7 +93,10 @@ def process_events(spark: SparkSession, events: DataFrame, output: str) -> DataF
     Returns (table_name, row_count) of the five written tables, counted as they are written.
     """
     enriched = ev.enrich_events(ev.valid_events(ev.validate_events(events)))
-    counts = {"enrich_events": store.write_counted(enriched, f"{output}/enrich_events", partition_by=("event_date",))}
+    # Rebalance by date: adaptive execution splits a large date over several tasks and merges
+    # small ones, so each date folder gets a few well-sized files.
+    balanced = enriched.hint("rebalance", "event_date")
+    counts = {"enrich_events": store.write_counted(balanced, f"{output}/enrich_events", partition_by=("event_date",))}
     stored = store.read_table_version(spark, f"{output}/enrich_events", enriched.schema).select(*ev.EVENT_COLUMNS)
     derived = {
         "user_sessions": em.user_sessions(stored),

@@ -164,7 +164,7 @@ def run_hourly_processor(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = ev.valid_events(ev.validate_events(batch)).withColumn("event_date", F.to_date("timestamp"))
-        store.write_batch_once(valid, event_store, batch_id, partition_by=("event_date",))
+        store.write_batch_once(valid.hint("rebalance", "event_date"), event_store, batch_id, partition_by=("event_date",))
         if not store.batch_committed(spark, event_store, batch_id):
             return
         written = spark.read.parquet(f"{event_store}/batch={int(batch_id):012d}")
