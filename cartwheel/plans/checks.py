@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.rules import EMAIL_PATTERN
+from cartwheel.operators import event_metrics as em
 from cartwheel.operators import events as ev
 from cartwheel.operators import quality as q
 from cartwheel.operators.staging import CUSTOMER_SEGMENTS, ORDER_STATUSES
-from cartwheel.plans.events import DEFAULT_CHECK_TIME, EventData
+from cartwheel.plans.events import DEFAULT_CHECK_TIME, EventData, all_hours
 from cartwheel.plans.warehouse import Warehouse
-from cartwheel.operators import event_metrics as em
 from cartwheel.session import use_utc
 from cartwheel.sources.tables import read_table
 
@@ -267,8 +267,6 @@ def hourly_completeness(hourly: DataFrame, share: float = 0.9) -> DataFrame:
 
 def check_hourly_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly metrics of all valid events cover over 90% of the hours in their span."""
-    from cartwheel.plans.events import all_hours
-
     return hourly_completeness(all_hours(spark, tables_dir))
 
 

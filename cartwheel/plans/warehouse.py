@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import customers as cust
 from cartwheel.operators import metrics, orders, staging, trends
-from cartwheel.session import use_utc
+from cartwheel.session import fresh_dir, use_utc
+from cartwheel.sources.store import VersionedTable, upsert, write_table
 from cartwheel.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -132,17 +133,11 @@ def int_order_items_real(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension, written as a rebuilt table and read back."""
-    from cartwheel.session import fresh_dir
-    from cartwheel.sources.store import write_table
-
     return write_table(Warehouse(spark, tables_dir).dim_customers, f"{fresh_dir(spark, 'dim_customers')}/dim_customers")
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order fact, written as a rebuilt table and read back."""
-    from cartwheel.session import fresh_dir
-    from cartwheel.sources.store import write_table
-
     return write_table(Warehouse(spark, tables_dir).fct_orders, f"{fresh_dir(spark, 'fct_orders')}/fct_orders")
 
 
@@ -153,9 +148,6 @@ def order_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _keyed_table(spark: SparkSession, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """Load ``df`` into a new table keyed by ``keys`` (a first, full load) and read it back."""
-    from cartwheel.session import fresh_dir
-    from cartwheel.sources.store import VersionedTable, upsert
-
     return upsert(VersionedTable(spark, f"{fresh_dir(spark, name)}/{name}"), df, keys)
 
 
