@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
@@ -55,36 +55,38 @@ def _seconds(a: Column, b: Column) -> Column:
 def hourly_aggregates(events: DataFrame) -> DataFrame:
     """Per hour with events: counts, distinct users, revenue and mean session span in the hour.
 
-    One scan feeds one pipeline: events are grouped per (hour, session), which
-    carries the counts, the session's first and last event time and its small
-    set of users; each session row is then spread over its users and a single
-    per-hour aggregation counts session measures once (first position) and
-    users distinctly. No hour's sessions are gathered into one list.
+    One scan feeds one pipeline with no collected lists or sets: events are
+    combined per (hour, session, user); a window over each session-hour (its
+    buffer spills to disk) gives the session's span and marks one row per
+    session; a single per-hour aggregation then sums the counts, averages the
+    spans once per session and counts users distinctly.
     """
-    per_session = (
+    per_user = (
         events.withColumn("hour", F.date_trunc("hour", "timestamp"))
-        .groupBy("hour", "session_id")
+        .groupBy("hour", "session_id", "user_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(is_type("page_view")).alias("views"),
             F.count_if(is_type("purchase")).alias("buys"),
             F.sum(purchase_revenue()).alias("revenue"),
-            _seconds(F.min("timestamp"), F.max("timestamp")).alias("span"),
-            F.collect_set("user_id").alias("users"),
+            F.min("timestamp").alias("first_ts"),
+            F.max("timestamp").alias("last_ts"),
         )
     )
-    spread = per_session.select(
-        "hour", "session_id", "n", "views", "buys", "revenue", "span",
-        F.posexplode_outer("users").alias("pos", "user_id"),
+    session = Window.partitionBy("hour", "session_id")
+    spans = per_user.select(
+        "hour", "session_id", "user_id", "n", "views", "buys", "revenue",
+        _seconds(F.min("first_ts").over(session), F.max("last_ts").over(session)).alias("span"),
+        (F.row_number().over(session.orderBy("user_id")) == 1).alias("lead_row"),
     )
-    once = F.col("pos").isNull() | (F.col("pos") == 0)
-    return spread.groupBy("hour").agg(
-        F.sum(F.when(once, F.col("n"))).alias("total_events"),
+    once = F.col("lead_row") & F.col("session_id").isNotNull()
+    return spans.groupBy("hour").agg(
+        F.sum("n").alias("total_events"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.sum(F.when(once, F.col("views"))).alias("page_views"),
-        F.sum(F.when(once, F.col("buys"))).alias("purchases"),
-        F.coalesce(F.sum(F.when(once, F.col("revenue"))), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
-        F.avg(F.when(once & F.col("session_id").isNotNull(), F.col("span"))).alias("avg_session_duration"),
+        F.sum("views").alias("page_views"),
+        F.sum("buys").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
+        F.avg(F.when(once, F.col("span"))).alias("avg_session_duration"),
     )
 
 
