@@ -162,3 +162,29 @@ def segment_summary(customer_orders: DataFrame) -> DataFrame:
         (F.sum("value").cast("double") / F.count(F.lit(1))).alias("avg_lifetime_value"),
         F.sum("orders").cast("bigint").alias("total_orders"),
     )
+
+
+def order_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers per first-order month, and how many order again (completed) in each later month.
+
+    The first month per customer is a partial aggregation; joining it back to
+    the orders keys on one row per customer, so adaptive execution can split
+    a customer with a huge share of orders. Active customers per (cohort,
+    month) are made distinct before counting.
+    """
+    month = F.trunc("order_date", "month")
+    first = orders.groupBy("customer_id").agg(F.min(month).alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        orders.filter(F.col("is_completed"))
+        .select("customer_id", month.alias("order_month"))
+        .distinct()
+        .join(first, "customer_id")
+        .withColumn("months_since_first_order", F.months_between("order_month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since_first_order")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first_order", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    )

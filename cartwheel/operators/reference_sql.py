@@ -78,6 +78,7 @@ MODEL_INPUTS = {
     "warehouse_quality_gate": ["staging_suite", "intermediate_suite", "marts_suite"],
     "event_quality_gate": ["raw_events_suite", "hourly_metrics_suite"],
     "customer_segment_summary": ["int_customer_orders"],
+    "order_cohort_retention": ["stg_orders"],
     "conversion_funnel": ["enrich_events"],
     "late_order_revenue": ["daily_revenue", "daily_revenue_incremental"],
     "nightly_warehouse_build": [

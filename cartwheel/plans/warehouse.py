@@ -166,6 +166,11 @@ def customer_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.segment_summary(Warehouse(spark, tables_dir).int_customer_orders)
 
 
+def order_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly first-order cohorts and the share of each that orders again in later months."""
+    return cust.order_cohort_retention(Warehouse(spark, tables_dir).stg_orders)
+
+
 def revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed revenue per day, one column per payment method."""
     return metrics.revenue_pivot(Warehouse(spark, tables_dir).fct_orders)
