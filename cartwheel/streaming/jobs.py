@@ -123,8 +123,10 @@ def run_windowed_metrics(
     """Tumbling event-time windows of valid events with a watermark ``lateness`` behind the latest event.
 
     Rows later than the watermark are dropped; window state is evicted once
-    the watermark passes its end. Updated windows go to a change log keyed by
-    window start. Distinct users are exact (a set per open window) unless
+    the watermark passes its end. Spark filters late input with the previous
+    micro-batch's watermark, so a late row can still count in the batch right
+    after it became late; on-time rows are never dropped. Updated windows go
+    to a change log keyed by window start. Distinct users are exact (a set per open window) unless
     ``approximate_users`` asks for HyperLogLog++.
     """
     use_utc(spark)

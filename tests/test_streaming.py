@@ -96,3 +96,37 @@ def test_payload_stream_equals_batch_ingest(spark, sf001, tmp_path):
 def test_environment_settings():
     assert jobs.environment_settings("production") == {"batch_size": 1000, "window_minutes": 15, "trigger_seconds": 300}
     assert jobs.environment_settings("testing")["window_minutes"] == 1
+
+
+def test_watermark_drops_only_late_rows(spark, tmp_path):
+    from tests.builders import event, table, ts
+
+    def uid(i):
+        return f"00000000-0000-0000-0000-{i:012d}"
+
+    batches = [
+        [event(event_id=uid(1), timestamp=ts("2025-05-10 10:01:00"), created_at=ts("2025-05-10 10:01:01")),
+         event(event_id=uid(2), timestamp=ts("2025-05-10 10:05:00"), created_at=ts("2025-05-10 10:05:01"))],
+        [event(event_id=uid(3), timestamp=ts("2025-05-10 12:00:00"), created_at=ts("2025-05-10 12:00:01"))],
+        # Made-up late arrivals: 10:07 is two hours behind 12:00 (late); 11:30 is within the hour (on time).
+        [event(event_id=uid(4), timestamp=ts("2025-05-10 10:07:00"), created_at=ts("2025-05-10 12:10:00")),
+         event(event_id=uid(5), timestamp=ts("2025-05-10 11:30:00"), created_at=ts("2025-05-10 12:10:01"))],
+        # Another made-up late arrival, one batch later: past the watermark, so it is dropped.
+        [event(event_id=uid(6), timestamp=ts("2025-05-10 10:09:00"), created_at=ts("2025-05-10 12:20:00"))],
+    ]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate(batches):
+        folder = tmp_path / f"b{i}"
+        table(spark, "raw_events", rows).coalesce(1).write.parquet(str(folder))
+        (src,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        landing.mkdir(exist_ok=True)
+        dst = landing / f"{i:04d}.parquet"
+        dst.write_bytes((folder / src).read_bytes())
+        os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.run_windowed_metrics(spark, str(landing), out, ckpt)
+    got = {r.window_start.strftime("%H:%M"): r.total_events for r in jobs.current(spark, out, ["window_start"]).collect()}
+    # On-time rows all count; the first late row may still count (Spark filters late input with the
+    # previous batch's watermark), the one after it is dropped.
+    assert got["12:00"] == 1 and got["11:30"] == 1
+    assert 2 <= got["10:00"] <= 3
