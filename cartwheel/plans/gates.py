@@ -8,7 +8,7 @@ from cartwheel.operators import event_metrics as em
 from cartwheel.operators import quality as q
 from cartwheel.plans import checks
 from cartwheel.plans.events import EventData
-from cartwheel.plans.warehouse import Warehouse
+from cartwheel.plans.warehouse import Warehouse, WrittenWarehouse
 from cartwheel.session import fresh_dir
 from cartwheel.sources import store
 from cartwheel.sources.tables import read_table
@@ -35,7 +35,8 @@ def run_gate(suites: dict[str, list[q.TableChecks]], failures_dir: str, results_
 
 
 def warehouse_gate(spark: SparkSession, tables_dir: str, output: str, enforce: bool = True) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
+    """The three warehouse suites over models written once under ``output``."""
+    w = WrittenWarehouse(Warehouse(spark, tables_dir), f"{output}/models")
     suites = {
         "staging_suite": checks.staging_suite_checks(w),
         "intermediate_suite": checks.intermediate_suite_checks(w),
@@ -46,9 +47,10 @@ def warehouse_gate(spark: SparkSession, tables_dir: str, output: str, enforce: b
 
 def event_gate(spark: SparkSession, tables_dir: str, output: str, enforce: bool = True) -> DataFrame:
     events = read_table(spark, tables_dir, "raw_events")
+    hourly = store.write_table(em.hourly_metrics(EventData(spark, tables_dir).valid), f"{output}/models/hourly_metrics")
     suites = {
         "raw_events_suite": checks.raw_events_suite_checks(events),
-        "hourly_metrics_suite": checks.hourly_metrics_suite_checks(em.hourly_metrics(EventData(spark, tables_dir).valid)),
+        "hourly_metrics_suite": checks.hourly_metrics_suite_checks(hourly),
     }
     return run_gate(suites, f"{output}/failures", f"{output}/results", enforce)
 
@@ -69,5 +71,6 @@ def event_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violating rows of every failing staging check, one folder per check; rows stored per check."""
-    suite = checks.staging_suite_checks(Warehouse(spark, tables_dir))
-    return q.store_failures(suite, f"{fresh_dir(spark, 'store_failures')}/failures")
+    base = fresh_dir(spark, "store_failures")
+    suite = checks.staging_suite_checks(WrittenWarehouse(Warehouse(spark, tables_dir), f"{base}/models"))
+    return q.store_failures(suite, f"{base}/failures")

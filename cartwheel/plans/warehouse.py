@@ -88,6 +88,62 @@ class Warehouse:
         return metrics.daily_revenue(self.fct_orders)
 
 
+class WrittenWarehouse:
+    """The same models, each written once (on first use) under ``folder`` and read back.
+
+    Jobs that read the models many times (check suites, stored failures)
+    use this so every model is computed once instead of once per reader.
+    """
+
+    def __init__(self, warehouse: Warehouse, folder: str):
+        self.w = warehouse
+        self.spark = warehouse.spark
+        self.as_of = warehouse.as_of
+        self.folder = folder.rstrip("/")
+
+    def _put(self, name: str, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{self.folder}/{name}")
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return self._put("stg_customers", self.w.stg_customers)
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return self._put("stg_orders", self.w.stg_orders)
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return self._put("stg_products", self.w.stg_products)
+
+    @cached_property
+    def int_customer_orders(self) -> DataFrame:
+        aggregates = cust.customer_order_aggregates(self.stg_orders)
+        return self._put("int_customer_orders", cust.int_customer_orders(self.stg_customers, aggregates, self.as_of))
+
+    @cached_property
+    def int_order_items(self) -> DataFrame:
+        items = staging.derive_order_items(self.stg_orders, keep=("order_total", "payment_method"))
+        return self._put("int_order_items", orders.int_order_items(items, self.stg_products))
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self._put("dim_customers", cust.dim_customers(self.int_customer_orders))
+
+    @cached_property
+    def fct_orders(self) -> DataFrame:
+        totals = orders.order_item_totals(self.int_order_items)
+        return self._put("fct_orders", orders.fct_orders(self.stg_orders, self.dim_customers, totals))
+
+    @cached_property
+    def customer_lifetime_value(self) -> DataFrame:
+        return self._put("customer_lifetime_value", metrics.customer_lifetime_value(self.fct_orders, self.as_of))
+
+    @cached_property
+    def daily_revenue(self) -> DataFrame:
+        return self._put("daily_revenue", metrics.daily_revenue(self.fct_orders))
+
+
 # Jobs over (spark, tables_dir) returning the model as a DataFrame.
 
 
