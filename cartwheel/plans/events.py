@@ -16,6 +16,8 @@ from cartwheel.sources.payloads import parse_event_payloads as parse_payloads
 from cartwheel.sources.tables import read_table
 
 DEFAULT_BATCH_ID = "batch-0001"
+# Default time at which event checks are evaluated.
+DEFAULT_CHECK_TIME = dt.datetime(2025, 6, 5, tzinfo=dt.timezone.utc)
 
 
 class EventData:
@@ -83,12 +85,6 @@ def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.validation_error_counts(EventData(spark, tables_dir).validated)
 
 
-def append_batch(valid: DataFrame, store_path: str, batch_id: str) -> DataFrame:
-    """Append one batch of valid events; returns (batch_id, rows_written)."""
-    n = store.append(valid.select(*ev.EVENT_COLUMNS), store_path, batch_id)
-    return valid.sparkSession.createDataFrame([(batch_id, n)], "batch_id string, rows_written bigint")
-
-
 def append_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the valid events as one batch to a new event store and report rows written."""
     path = f"{fresh_dir(spark, 'append_events')}/events"
@@ -155,5 +151,3 @@ def all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly metrics of every hour holding a valid event, whatever its date."""
     return em.hourly_aggregates(EventData(spark, tables_dir).valid)
 
-
-DEFAULT_CHECK_TIME = dt.datetime(2025, 6, 5, tzinfo=dt.timezone.utc)

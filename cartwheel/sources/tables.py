@@ -45,9 +45,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
-def column_names(name: str) -> list[str]:
-    return [c for c, _ in _fields(RAW_SCHEMAS[name])]
-
-
 def schema_of(name: str) -> str:
     return RAW_SCHEMAS[name]

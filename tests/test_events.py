@@ -198,3 +198,19 @@ def test_latest_events_match_brute_force(spark, sf001):
     rows.sort(key=lambda r: r[2], reverse=True)
     key = lambda r: (r[2], r[0], r[7])
     assert [key(r) for r in got] == [key(r) for r in rows[:50]]
+
+
+def test_split_routes_every_row_once(spark, tmp_path):
+    from cartwheel.plans import events
+
+    rows = [event(), event(), event(event_id=None), event(country="USA", user_id=None)]
+    validated = ev.validate_events(table(spark, "raw_events", rows))
+    assert ev.valid_events(validated).count() + ev.quarantined_events(validated).count() == 4
+    path = str(tmp_path / "events")
+    counts = events.route_events(validated, path, "b1")
+    assert counts == {"events": 4, "valid": 2}
+    stored = events.stored_events(spark, path)
+    quarantined = events.quarantine(spark, path)
+    assert stored.count() == 2 and quarantined.count() == 2
+    assert stored.columns == ev.EVENT_COLUMNS
+    assert sorted(r.errors[0] for r in quarantined.collect()) == ["event_id is required", "invalid country"]
