@@ -41,15 +41,32 @@ def landed(spark: SparkSession, path: str, table: str, max_files_per_trigger: in
     )
 
 
-def _start(writer, checkpoint: str, continuous: bool, trigger_seconds: int) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer, checkpoint: str, continuous: bool, trigger_seconds: int,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query; run-to-completion (``availableNow``) unless ``continuous``.
+
+    ``state_partitions`` sets how many partitions a stateful stream keeps its
+    state in. Spark records it when the stream first starts (later restarts
+    reuse it), so it is applied for the duration of a run-to-completion start
+    and the session setting is restored afterwards.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if continuous:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if not continuous:
+        if state_partitions is not None:
+            raise ValueError("state_partitions applies to run-to-completion starts; set the session value instead")
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if state_partitions is not None else None
+    try:
+        if previous is not None:
+            spark.conf.set(key, str(state_partitions))
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     return query
 
 
@@ -68,7 +85,7 @@ def run_payload_ingest(
     stream = landed(spark, landing, "event_payloads", files_per_batch)
     routed = checked_payloads(stream).withColumn(store.ROUTE, payload_route()).drop("is_valid")
     writer = routed.writeStream.format("parquet").option("path", output).partitionBy(store.ROUTE).outputMode("append")
-    return _start(writer, checkpoint, continuous, trigger_seconds)
+    return _start(spark, writer, checkpoint, continuous, trigger_seconds)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -90,12 +107,13 @@ def run_event_enrichment(
     stream = landed(spark, landing, "raw_events", files_per_batch)
     enriched = ev.enrich_events(ev.valid_events(ev.validate_events(stream)))
     writer = enriched.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, continuous, trigger_seconds)
+    return _start(spark, writer, checkpoint, continuous, trigger_seconds)
 
 
 def run_event_stats(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of valid events per type and overall, kept in streaming state.
 
@@ -112,13 +130,13 @@ def run_event_stats(
     )
     log = store.ChangeLog(spark, output, ["event_type"])
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: log.write_batch(df, i))
-    return _start(writer, checkpoint, continuous, trigger_seconds)
+    return _start(spark, writer, checkpoint, continuous, trigger_seconds, state_partitions)
 
 
 def run_windowed_metrics(
     spark: SparkSession, landing: str, output: str, checkpoint: str, window_minutes: int = 15,
     lateness: str = "1 hour", files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
-    approximate_users: bool = False,
+    approximate_users: bool = False, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Tumbling event-time windows of valid events with a watermark ``lateness`` behind the latest event.
 
@@ -148,7 +166,7 @@ def run_windowed_metrics(
     )
     log = store.ChangeLog(spark, output, ["window_start"])
     writer = out.writeStream.outputMode("update").foreachBatch(lambda df, i: log.write_batch(df, i))
-    return _start(writer, checkpoint, continuous, trigger_seconds)
+    return _start(spark, writer, checkpoint, continuous, trigger_seconds, state_partitions)
 
 
 def run_hourly_processor(
@@ -177,7 +195,7 @@ def run_hourly_processor(
         store.ChangeLog(spark, output, ["hour"]).write_batch(em.hourly_aggregates(in_touched.drop("hour")), batch_id)
 
     stream = landed(spark, landing, "raw_events", files_per_batch)
-    return _start(stream.writeStream.foreachBatch(process), checkpoint, continuous, trigger_seconds)
+    return _start(spark, stream.writeStream.foreachBatch(process), checkpoint, continuous, trigger_seconds)
 
 
 def current(spark: SparkSession, output: str, keys: list[str]) -> DataFrame | None:

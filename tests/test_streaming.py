@@ -130,3 +130,16 @@ def test_watermark_drops_only_late_rows(spark, tmp_path):
     # previous batch's watermark), the one after it is dropped.
     assert got["12:00"] == 1 and got["11:30"] == 1
     assert 2 <= got["10:00"] <= 3
+
+
+def test_state_partitions_restore_the_session_setting(spark, sf001, events_df, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing = tmp_path / "landing"
+    land_in_order(events_df, ["created_at"], str(landing), 2)
+    jobs.run_event_stats(spark, str(landing), out, ckpt, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    got = {r.event_type: r.event_count for r in jobs.current(spark, out, ["event_type"]).collect()}
+    assert got == {r.event_type: r.event_count for r in event_plans.event_stats(spark, sf001).collect()}
+    state = [d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]
+    assert len(state) == 3
