@@ -38,6 +38,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that by their purpose stand beside the main text.
+ASIDES = frozenset("aside footer form nav".split())
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
@@ -151,7 +153,9 @@ def _evidence(page: Page) -> Iterator[list[str]]:
     for tag, parent, attributes, size, links in zip(
         page.tags, page.parents, page.attributes, own, linked, strict=True
     ):
-        features = [f"tag {tag}", f"in {page.tags[max(parent, 0)]}", f"size {min(size.bit_length(), 10)}", f"links {4 * links // max(size, 1)}"]
+        features = [f"tag {tag}", f"size {min(size.bit_length(), 10)}", f"links {4 * links // max(size, 1)}"]
+        if page.tags[max(parent, 0)] in ASIDES:
+            features.append("in an aside")
         if attributes:
             for value in re.findall(r"=\s*(.*?)(?=\s\w+\s*=|$)", attributes):
                 features += [f"word {word}" for word in set(re.findall(r"[a-z]+", value.lower()))]
