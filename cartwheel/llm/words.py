@@ -101,4 +101,4 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     runs = words[:last]
     for k in range(1, size):
         runs = mix(runs * np.uint64(_STEP) + words[k : k + last])
-    return runs + np.uint64(size) * np.uint64(_STEP)
+    return runs + np.uint64(size * _STEP % 2**64)
