@@ -30,8 +30,8 @@ IPV6_PATTERN = (
     rf"|({_H}:){{6}}{_V4}"
     rf"|({_H}:){{1,5}}:{_V4}"
     rf"|::({_H}:){{0,5}}{_V4}"
-    rf"|({_H}:){{1,4}}:({_H}:){{0,4}}{_V4}"
-    r")\z"
+    + "".join(rf"|({_H}:){{{n}}}:({_H}:){{0,{5 - n}}}{_V4}" for n in range(1, 5))
+    +    r")\z"
 )
 
 COUNTRY_PATTERN = r"^[A-Za-z]{2}\z"

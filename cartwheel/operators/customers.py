@@ -184,7 +184,9 @@ def order_cohort_retention(orders: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "months_since_first_order")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since_first_order", "cohort_customers", "active_customers",
-        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    # A cohort without any completed order keeps one row, with no month and no active customer.
+    customers = F.coalesce("active_customers", F.lit(0))
+    return sizes.join(active, "cohort_month", "left").select(
+        "cohort_month", "months_since_first_order", "cohort_customers", customers.alias("active_customers"),
+        (customers / F.col("cohort_customers")).alias("retention_rate"),
     )

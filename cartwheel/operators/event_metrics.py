@@ -194,21 +194,28 @@ def latest_events(events: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def approx_hourly_unique_users(
-    events: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END, rsd: float = 0.01
+    events: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END, sketch_bits: int = 14
 ) -> DataFrame:
-    """Per hour with events: exact event count and a HyperLogLog++ estimate of distinct users."""
+    """Per hour with events: exact event count and an estimate of distinct users.
+
+    The HyperLogLog sketch has 2**sketch_bits registers and is exact for hours with few users.
+    """
     return (
         events.filter(in_range(start, end))
         .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("total_events"),
-            F.approx_count_distinct("user_id", rsd).alias("approx_unique_users"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)), F.lit(0)).alias(
+                "approx_unique_users"
+            ),
         )
     )
 
 
 def conversion_funnel(enriched: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
-    """Per UTC day and device category: sessions, and sessions that viewed, added to cart and purchased.
+    """Per UTC day and device category: sessions, and sessions that viewed, then added to cart, then purchased.
+
+    A session counts for a step only if it also did the steps before it, so no rate exceeds 1.
 
     Sessions are reduced to flags per (day, device, session) first, so a long
     session is combined map-side before the per-day counts.
@@ -225,8 +232,8 @@ def conversion_funnel(enriched: DataFrame, start: dt.datetime = DEFAULT_START, e
     counts = per_session.groupBy("event_date", "device_category").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("viewed").alias("viewing_sessions"),
-        F.count_if("carted").alias("cart_sessions"),
-        F.count_if("purchased").alias("purchase_sessions"),
+        F.count_if(F.col("viewed") & F.col("carted")).alias("cart_sessions"),
+        F.count_if(F.col("viewed") & F.col("carted") & F.col("purchased")).alias("purchase_sessions"),
     )
     return counts.withColumns(
         {

@@ -1,8 +1,8 @@
 -- Session funnel per UTC day and device category over valid May 2025 events.
 WITH s AS (
   SELECT event_date, device_category, session_id,
-         bool_or(event_type = 'page_view') AS viewed, bool_or(event_type = 'add_to_cart') AS carted,
-         bool_or(event_type = 'purchase') AS purchased
+         bool_or(event_type = 'page_view') AS viewed, bool_or(event_type = 'page_view') AND bool_or(event_type = 'add_to_cart') AS carted,
+         bool_or(event_type = 'page_view') AND bool_or(event_type = 'add_to_cart') AND bool_or(event_type = 'purchase') AS purchased
   FROM enrich_events
   WHERE "timestamp" >= TIMESTAMPTZ '2025-05-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-06-01 00:00:00+00'
   GROUP BY event_date, device_category, session_id

@@ -7,6 +7,6 @@ active AS (
   JOIN first f USING (customer_id)
   GROUP BY 1, 2
 )
-SELECT a.cohort_month, a.months_since_first_order, s.cohort_customers, a.active_customers,
-       a.active_customers / s.cohort_customers AS retention_rate
-FROM active a JOIN sizes s USING (cohort_month)
+SELECT s.cohort_month, a.months_since_first_order, s.cohort_customers, coalesce(a.active_customers, 0) AS active_customers,
+       coalesce(a.active_customers, 0) / s.cohort_customers AS retention_rate
+FROM sizes s LEFT JOIN active a USING (cohort_month)

@@ -15,7 +15,7 @@ from cartwheel.operators.staging import CUSTOMER_SEGMENTS, ORDER_STATUSES
 from cartwheel.plans.events import DEFAULT_CHECK_TIME, EventData, all_hours
 from cartwheel.plans.warehouse import Warehouse
 from cartwheel.session import use_utc
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_stored_table, read_table
 
 STANDARD = q.SUMMARY_COLUMNS
 
@@ -128,7 +128,7 @@ RAW_EVENT_COLUMNS = ["event_id", "timestamp", "event_type", "session_id", "user_
 
 def check_columns_exist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected raw_events columns are in its schema (no rows are read)."""
-    events = read_table(spark, tables_dir, "raw_events")
+    events = read_stored_table(spark, tables_dir, "raw_events")
     rules = [q.column_exists("raw_events", c) for c in RAW_EVENT_COLUMNS]
     s = q.column_summaries(spark, events, rules, list(range(len(rules))))
     return s.select("check_name", F.col("passed").alias("present"), "severity", "passed")
@@ -368,14 +368,14 @@ def marts_checks(dim: DataFrame, fct: DataFrame, ltv: DataFrame, daily: DataFram
     ]
 
 
-def raw_events_suite_checks(events: DataFrame) -> list[q.TableChecks]:
+def raw_events_suite_checks(events: DataFrame, stored: DataFrame) -> list[q.TableChecks]:
+    """``stored`` has the columns of the files themselves, ``events`` the declared ones."""
     t = "raw_events"
     return [
+        q.TableChecks(t, stored, [q.column_exists(t, "event_id"), q.column_exists(t, "timestamp")]),
         q.TableChecks(t, events, [
-            q.column_exists(t, "event_id"),
             q.not_null(t, "event_id"),
             q.unique(t, "event_id"),
-            q.column_exists(t, "timestamp"),
             q.not_null(t, "timestamp"),
             q.accepted_values(t, "event_type", ev.EVENT_TYPES),
             q.between(t, "price", 0, 100_000, mostly=0.99),
@@ -422,7 +422,7 @@ def marts_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_events_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw-event expectation suite."""
-    return _suite(raw_events_suite_checks(read_table(spark, tables_dir, "raw_events")))
+    return _suite(raw_events_suite_checks(*(read(spark, tables_dir, "raw_events") for read in (read_table, read_stored_table))))
 
 
 def hourly_metrics_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cartwheel.plans.events import EventData
 from cartwheel.plans.warehouse import Warehouse, WrittenWarehouse
 from cartwheel.session import fresh_dir
 from cartwheel.sources import store
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_stored_table, read_table
 
 
 def run_gate(suites: dict[str, list[q.TableChecks]], failures_dir: str, results_dir: str, enforce: bool = True) -> DataFrame:
@@ -49,7 +49,7 @@ def event_gate(spark: SparkSession, tables_dir: str, output: str, enforce: bool
     events = read_table(spark, tables_dir, "raw_events")
     hourly = store.write_table(em.hourly_metrics(EventData(spark, tables_dir).valid), f"{output}/models/hourly_metrics")
     suites = {
-        "raw_events_suite": checks.raw_events_suite_checks(events),
+        "raw_events_suite": checks.raw_events_suite_checks(events, read_stored_table(spark, tables_dir, "raw_events")),
         "hourly_metrics_suite": checks.hourly_metrics_suite_checks(hourly),
     }
     return run_gate(suites, f"{output}/failures", f"{output}/results", enforce)

@@ -4,6 +4,11 @@ Payloads are parsed to Spark's VARIANT type (``try_parse_json``), which keeps
 each member's JSON type. That separates a JSON string from a number with the
 same text, decodes Unicode escapes, and flags anything that is not a JSON
 object instead of dropping it. Everything stays in JVM expressions.
+
+The parser stops at the end of the first value and would pass over what follows
+it. Each payload is therefore parsed inside an array and inside an object, which
+both fail if anything but white space follows the value. A payload that repeats
+a member is ambiguous and flagged as unparsable.
 """
 
 from __future__ import annotations
@@ -65,7 +70,13 @@ def _quantity() -> Column:
 
 def parse_event_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """One typed row per payload; ``parse_ok`` is false (and fields NULL) unless it is a JSON object."""
-    parsed = payloads.withColumn("_v", F.expr(f"try_parse_json({payload_col})"))
+    parsed = payloads.withColumn("_array", F.expr(f"try_parse_json(concat('[', {payload_col}, ']'))")).withColumn(
+        "_v",
+        F.expr(
+            f"""CASE WHEN try_parse_json(concat('{{"v":', {payload_col}, '}}')) IS NOT NULL
+            AND variant_get(_array, '$[1]') IS NULL THEN variant_get(_array, '$[0]') END"""
+        ),
+    )
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     parsed = parsed.withColumn("_ok", is_object).withColumn("_v", F.when(F.col("_ok"), F.col("_v")))
     parsed = parsed.withColumn("_ts_text", _text("timestamp"))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.session import fresh_dir
+
 
 def load_seed(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
-    """Read a headered, comma-delimited CSV seed (a file or a folder of part files).
+    """Load a headered, comma-delimited CSV seed (a file or a folder of part files).
 
     With a ``schema`` every line must parse (``FAILFAST``: a bad line fails
-    the job instead of being dropped); without one, types are inferred. Empty
+    the job instead of being dropped). The seed is then written once as Parquet
+    with all its columns, since a reader of only some columns would pass over
+    faults in the others. Without a schema, types are inferred. Empty
     fields read as NULL; blanks inside text are kept. ``multi_line`` allows
     quoted line breaks at the cost of reading each file in one task.
     """
@@ -23,10 +27,10 @@ def load_seed(spark: SparkSession, path: str, schema: str | None = None, multi_l
         .option("ignoreTrailingWhiteSpace", False)
     )
     if schema:
-        reader = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", True)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        loaded = fresh_dir(spark, "seeds")
+        reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", True).csv(path).write.parquet(loaded)
+        return spark.read.schema(schema).parquet(loaded)
+    return reader.option("inferSchema", True).csv(path)
 
 
 def write_seed(df: DataFrame, path: str) -> None:

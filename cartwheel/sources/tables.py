@@ -45,5 +45,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
+def read_stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table with the columns that its files really have, for checks of the schema itself."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
 def schema_of(name: str) -> str:
     return RAW_SCHEMAS[name]

@@ -23,6 +23,12 @@ WINDOW_SECONDS = {"testing": 60, "development": 300, "production": 900}
 TRIGGER_SECONDS = {"testing": 10, "development": 60, "production": 300}
 
 
+# Longer than any file has existed; Spark would otherwise pass over files a week older than the newest one read.
+ANY_AGE = "36500d"
+# Files of an event stream read at once; payload batches have a size of their own.
+EVENT_FILES_PER_BATCH = 1000
+
+
 def environment_settings(environment: str) -> dict:
     """Batch size, window minutes and trigger seconds of an environment."""
     return {
@@ -33,10 +39,14 @@ def environment_settings(environment: str) -> dict:
 
 
 def landed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files landed in ``path``, oldest first."""
+    """A stream of the Parquet files landed in ``path``, oldest first.
+
+    Files of any age count: a backfill may land files far older than those already read.
+    """
     return (
         spark.readStream.schema(schema_of(table))
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(path)
     )
 
@@ -100,7 +110,7 @@ def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
 
 def run_event_enrichment(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
+    files_per_batch: int = EVENT_FILES_PER_BATCH, continuous: bool = False, trigger_seconds: int = 300,
 ) -> StreamingQuery:
     """Validate and enrich arriving events; append valid ones to a Parquet file sink (exactly once)."""
     use_utc(spark)
@@ -112,7 +122,7 @@ def run_event_enrichment(
 
 def run_event_stats(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
+    files_per_batch: int = EVENT_FILES_PER_BATCH, continuous: bool = False, trigger_seconds: int = 300,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of valid events per type and overall, kept in streaming state.
@@ -135,7 +145,7 @@ def run_event_stats(
 
 def run_windowed_metrics(
     spark: SparkSession, landing: str, output: str, checkpoint: str, window_minutes: int = 15,
-    lateness: str = "1 hour", files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
+    lateness: str = "1 hour", files_per_batch: int = EVENT_FILES_PER_BATCH, continuous: bool = False, trigger_seconds: int = 300,
     approximate_users: bool = False, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Tumbling event-time windows of valid events with a watermark ``lateness`` behind the latest event.
@@ -171,7 +181,7 @@ def run_windowed_metrics(
 
 def run_hourly_processor(
     spark: SparkSession, landing: str, event_store: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 6 * 3600,
+    files_per_batch: int = EVENT_FILES_PER_BATCH, continuous: bool = False, trigger_seconds: int = 6 * 3600,
 ) -> StreamingQuery:
     """Hourly metrics maintained from newly landed events, late events included.
 

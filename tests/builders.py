@@ -1,4 +1,4 @@
-"""Small input tables built by the tests (all values are made up for the tests)."""
+"""Small input tables built by the tests, with values invented for them."""
 
 from __future__ import annotations
 
@@ -44,48 +44,42 @@ def event(**kw) -> tuple:
     return tuple(base[k] for k in order)
 
 
-# Seed orders of a small shop, made up for the tests: (id, customer, date, status, payment, total, shipping).
-SEED_ORDERS = [
-    (1001, 1, "2020-02-01", "completed", "cc", "150.00", "10.00"),
-    (1002, 1, "2020-03-15", "completed", "cc", "280.50", "15.00"),
-    (1003, 2, "2020-03-20", "completed", "pp", "95.00", "8.00"),
-    (1004, 3, "2020-04-10", "completed", "cc", "450.00", "20.00"),
-    (1005, 1, "2020-05-05", "cancelled", "cc", "200.00", "12.00"),
-    (1006, 4, "2020-05-18", "completed", "db", "180.00", "10.00"),
-    (1007, 5, "2020-06-20", "completed", "cc", "1200.00", "0.00"),
-    (1008, 2, "2020-07-12", "completed", "pp", "310.00", "15.00"),
-    (1009, 6, "2020-08-05", "shipped", "cc", "220.00", "12.00"),
-    (1010, 3, "2020-08-22", "completed", "cc", "380.00", "18.00"),
-    (1011, 7, "2020-09-10", "completed", "cc", "520.00", "25.00"),
-    (1012, 1, "2020-10-15", "completed", "cc", "340.00", "15.00"),
-    (1013, 8, "2020-11-02", "returned", "pp", "150.00", "10.00"),
-    (1014, 9, "2020-11-20", "completed", "cc", "2500.00", "0.00"),
-    (1015, 10, "2020-12-15", "completed", "cc", "680.00", "30.00"),
+# A bicycle workshop, invented for these tests. Each order reaches a branch of the models:
+# (id, customer, date, status, payment, total, shipping).
+WORKSHOP_ORDERS = [
+    (501, 1, "2023-01-10", "completed", "pp", "62.00", "12.00"),
+    (502, 1, "2023-06-12", "completed", "cc", "181.00", "6.00"),
+    (503, 2, "2023-05-20", "completed", "db", "335.00", "10.00"),
+    (504, 2, "2023-01-20", "cancelled", "cc", "90.00", "5.00"),
+    (505, 3, "2023-03-21", "completed", "bc", "5400.00", "100.00"),
+    (506, 3, "2023-03-21", "completed", "pp", "760.00", "0.00"),
+    (507, 4, "2023-06-25", "shipped", "cc", "45.00", "5.00"),
+    (508, 4, "2023-06-01", "returned", "pp", "70.00", "5.00"),
+    (509, 1, "2023-06-28", "completed", "db", "41.00", "6.00"),
 ]
 
-# Seed customers of the same shop: (id, country, segment).
-SEED_CUSTOMERS = [
-    (1, "USA", "premium"), (2, "UK", "standard"), (3, "USA", "premium"), (4, "CANADA", "standard"),
-    (5, "USA", "enterprise"), (6, "MEXICO", "standard"), (7, "USA", "premium"), (8, "SPAIN", "standard"),
-    (9, "UK", "enterprise"), (10, "USA", "premium"),
+# Its customers: (id, country, segment). The last one never ordered.
+WORKSHOP_CUSTOMERS = [
+    (1, "GERMANY", "standard"), (2, "USA", "premium"), (3, "UK", "enterprise"), (4, "USA", "standard"),
+    (5, "FRANCE", "premium"),
 ]
 
-# Products used by the seed orders: (id, price, cost).
-SEED_PRODUCTS = [
-    (101, "1200.00", "800.00"), (102, "25.00", "10.00"), (107, "150.00", "80.00"), (108, "400.00", "250.00"),
-    (109, "600.00", "350.00"),
+# The products that orders of each size stand for: (id, price, cost).
+WORKSHOP_PRODUCTS = [
+    (101, "910.00", "640.00"), (102, "18.50", "7.25"), (107, "95.00", "41.00"), (108, "365.00", "210.00"),
+    (109, "275.00", "160.00"),
 ]
 
 
-def seed_tables(spark):
+def workshop_tables(spark):
     orders = table(spark, "raw_orders", [
-        (i, c, dt.date.fromisoformat(d), s, p, Decimal(t), Decimal(sh)) for i, c, d, s, p, t, sh in SEED_ORDERS
+        (i, c, dt.date.fromisoformat(d), s, p, Decimal(t), Decimal(sh)) for i, c, d, s, p, t, sh in WORKSHOP_ORDERS
     ])
     customers = table(spark, "raw_customers", [
-        (i, f"first{i}", f"last{i}", f"c{i}@example.com", dt.date(2020, 1, 1), country, seg)
-        for i, country, seg in SEED_CUSTOMERS
+        (i, f"first{i}", f"last{i}", f"c{i}@example.com", dt.date(2022, 11, 5), country, seg)
+        for i, country, seg in WORKSHOP_CUSTOMERS
     ])
     products = table(spark, "raw_products", [
-        (i, f"Product {i}", "Misc", Decimal(p), Decimal(c), "Supplier") for i, p, c in SEED_PRODUCTS
+        (i, f"Part {i}", "Bicycles", Decimal(p), Decimal(c), "Supplier") for i, p, c in WORKSHOP_PRODUCTS
     ])
     return customers, orders, products

@@ -83,3 +83,23 @@ def test_checked_payload_errors(spark):
     rows = [(0, ts("2025-05-01 06:00:00"), "[]")]
     (r,) = checked_payloads(table(spark, "event_payloads", rows)).collect()
     assert r.errors == ["payload is not a JSON object"] and not r.is_valid and r.payload == "[]"
+
+
+@pytest.mark.parametrize(
+    ("payload", "ok"),
+    [
+        ('{"event_id":"a"}', True),
+        (' {"event_id":"a"} \n', True),
+        ('{"event_id":"a"} junk', False),
+        ('{"event_id":"a"}{"event_id":"b"}', False),
+        ('{"event_id":"a"},{"event_id":"b"}', False),
+        ('{"event_id":"a"}] junk', False),
+        ('{"event_id":"a"}} junk', False),
+        ('["a"]', False),
+        ("null", False),
+    ],
+)
+def test_nothing_may_follow_the_object(spark, payload, ok):
+    row = parse_event_payloads(table(spark, "event_payloads", [(1, ts("2025-05-10 10:00:00"), payload)])).first()
+    assert row.parse_ok is ok
+    assert row.event_id == ("a" if ok else None)
