@@ -11,6 +11,7 @@ from cartwheel.plans import events as event_plans
 from cartwheel.plans.jobs import STORE_COLUMNS, checked_payloads
 from cartwheel.sources.tables import read_table
 from cartwheel.streaming import jobs
+from tests.builders import event, table, ts
 from tests.compare import same_frames
 
 
@@ -98,12 +99,11 @@ def test_environment_settings():
     assert jobs.environment_settings("testing")["window_minutes"] == 1
 
 
-def test_watermark_drops_only_late_rows(spark, tmp_path):
-    from tests.builders import event, table, ts
+def uid(i):
+    return f"00000000-0000-0000-0000-{i:012d}"
 
-    def uid(i):
-        return f"00000000-0000-0000-0000-{i:012d}"
 
+def test_watermark_drops_only_late_rows(spark, tmp_path):
     batches = [
         [event(event_id=uid(1), timestamp=ts("2025-05-10 10:01:00"), created_at=ts("2025-05-10 10:01:01")),
          event(event_id=uid(2), timestamp=ts("2025-05-10 10:05:00"), created_at=ts("2025-05-10 10:05:01"))],
@@ -124,7 +124,7 @@ def test_watermark_drops_only_late_rows(spark, tmp_path):
         dst.write_bytes((folder / src).read_bytes())
         os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    jobs.run_windowed_metrics(spark, str(landing), out, ckpt)
+    jobs.run_windowed_metrics(spark, str(landing), out, ckpt, files_per_batch=1)
     got = {r.window_start.strftime("%H:%M"): r.total_events for r in jobs.current(spark, out, ["window_start"]).collect()}
     # On-time rows all count; the first late row may still count (Spark filters late input with the
     # previous batch's watermark), the one after it is dropped.
@@ -143,3 +143,18 @@ def test_state_partitions_restore_the_session_setting(spark, sf001, events_df, t
     assert got == {r.event_type: r.event_count for r in event_plans.event_stats(spark, sf001).collect()}
     state = [d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]
     assert len(state) == 3
+
+
+def test_a_file_dated_long_ago_is_still_read(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    for i, days_old in enumerate((0, 30)):
+        folder = tmp_path / f"b{i}"
+        table(spark, "raw_events", [event(event_id=uid(i))]).coalesce(1).write.parquet(str(folder))
+        (src,) = folder.glob("*.parquet")
+        (landing / f"{i}.parquet").write_bytes(src.read_bytes())
+        landed_at = 1_700_000_000 - days_old * 86_400
+        os.utime(landing / f"{i}.parquet", (landed_at, landed_at))
+        jobs.run_event_stats(spark, str(landing), out, ckpt, state_partitions=2)
+    totals = {r.event_count for r in jobs.current(spark, out, ["event_type"]).collect()}
+    assert totals == {2}
