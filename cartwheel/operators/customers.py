@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.keys import surrogate_key
+from cartwheel.operators.staging import PAYMENT_METHODS, UNKNOWN_PAYMENT
 
 # Lifetime value bands: at least 10,000 is high value, at least 1,000 medium.
 HIGH_VALUE = 10000
@@ -31,9 +32,11 @@ def customer_order_aggregates(orders: DataFrame) -> DataFrame:
 
     Aggregates in two steps, first per (customer, order) and then per customer,
     so distinct order counts need no row expansion and a customer with a huge
-    share of orders is pre-aggregated map-side in both steps.
+    share of orders is pre-aggregated map-side in both steps. Payment methods
+    are those that staging decodes, one flag each, so no sets are gathered.
     """
     completed = F.col("is_completed")
+    methods = sorted([*PAYMENT_METHODS.values(), UNKNOWN_PAYMENT])
     per_order = orders.groupBy("customer_id", "order_id").agg(
         F.bool_or("is_completed").alias("any_completed"),
         F.bool_or("is_cancelled").alias("any_cancelled"),
@@ -44,7 +47,7 @@ def customer_order_aggregates(orders: DataFrame) -> DataFrame:
         F.sum(F.when(completed, F.col("shipping_cost"))).alias("shipping"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
-        F.collect_set("payment_method").alias("methods"),
+        *[F.bool_or(F.col("payment_method") == m).alias(f"paid_{m}") for m in methods],
     )
     revenue = F.sum("revenue")
     first = F.min("first_date")
@@ -61,9 +64,7 @@ def customer_order_aggregates(orders: DataFrame) -> DataFrame:
         first.alias("first_order_date"),
         last.alias("last_order_date"),
         F.datediff(last, first).alias("customer_lifetime_days"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("methods")))), ", ").alias(
-            "payment_methods_used"
-        ),
+        F.concat_ws(", ", *[F.when(F.bool_or(f"paid_{m}"), F.lit(m)) for m in methods]).alias("payment_methods_used"),
     )
 
 

@@ -1,27 +1,28 @@
 """The nightly warehouse build: nine models in dependency order, checks, audit rows and run cost.
 
-Staging models are published as temporary views, the dimension and fact are
-rebuilt tables, and the two metric tables are upserted incrementally. Each
-model's row count is taken while it is written. Every model gets an audit row
+Every model is written once and read by the models after it. Staging and
+intermediate models are also published as temporary views, the dimension and
+fact are rebuilt tables, and the two metric tables are upserted incrementally.
+Each model's row count is taken while it is written. Every model gets an audit row
 in the run log, so a failed run can resume from the model that failed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import quality as q
-from cartwheel.operators.orders import fct_orders
 from cartwheel.operators import runs
 from cartwheel.plans import checks
 from cartwheel.plans.incremental import load_customer_ltv, load_daily_revenue
-from cartwheel.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from cartwheel.session import fresh_dir, is_local_path, local_path
+from cartwheel.plans.warehouse import DEFAULT_AS_OF, WrittenWarehouse
+from cartwheel.session import fresh_dir
 from cartwheel.sources import store
+from cartwheel.sources.files import RunLock, matching
 from cartwheel.sources.tables import read_table
 
 MODELS = [
@@ -29,38 +30,17 @@ MODELS = [
     "fct_orders", "customer_lifetime_value", "daily_revenue",
 ]
 VIEWS = {"stg_customers", "stg_orders", "stg_products", "int_customer_orders", "int_order_items"}
-TABLES = {"dim_customers", "fct_orders"}
 INCREMENTAL = {"customer_lifetime_value", "daily_revenue"}
 
 DEFAULT_RUN_ID = "run-0001"
 SOURCE_FRESHNESS_HOURS = 24
+log = logging.getLogger(__name__)
 
 
 class BuildStopped(RuntimeError):
     """The build stopped before a model (on request or because the model failed)."""
 
 
-class RunLock:
-    """Only one build at a time per warehouse: an atomically created lock folder."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __enter__(self):
-        if is_local_path(self.path):
-            os.makedirs(os.path.dirname(local_path(self.path)), exist_ok=True)
-            try:
-                os.mkdir(local_path(self.path))
-            except FileExistsError as exc:
-                raise RuntimeError(f"another build holds {self.path}") from exc
-        return self
-
-    def __exit__(self, *exc):
-        if is_local_path(self.path):
-            os.rmdir(local_path(self.path))
-        return False
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -73,42 +53,33 @@ class NightlyBuild:
         self.spark = spark
         self.tables_dir = tables_dir
         self.dir = warehouse_dir.rstrip("/")
+        self.w = WrittenWarehouse(spark, tables_dir, warehouse_dir, as_of)
         self.run_log = run_log
         self.as_of = as_of
         self.run_id = run_id
-        self.w = Warehouse(spark, tables_dir, as_of)
         self.results: list[runs.ModelRun] = []
 
-    # Tables the build maintains.
-
-    def table_path(self, model: str) -> str:
-        return f"{self.dir}/{model}"
-
     def table(self, model: str) -> DataFrame:
-        if model in INCREMENTAL:
-            return store.VersionedTable(self.spark, self.table_path(model)).read()
-        return store.read_table_version(self.spark, self.table_path(model))
-
-    def _view(self, model: str, df: DataFrame) -> int:
-        return store.materialize(df, model, "view").count()
+        """The current rows of a model that the build maintains."""
+        return self.w.table(model).read()
 
     def _build(self, model: str) -> int:
-        w = self.w
-        if model in VIEWS:
-            return self._view(model, getattr(w, model))
-        if model == "dim_customers":
-            return store.write_counted(w.dim_customers, self.table_path(model))
-        if model == "fct_orders":
-            dim = self.table("dim_customers")
-            fct = fct_orders(w.stg_orders, dim, w.order_item_totals)
-            return store.write_counted(fct, self.table_path(model))
-        fct = self.table("fct_orders")
-        table = store.VersionedTable(self.spark, self.table_path(model))
         if model == "customer_lifetime_value":
-            out = load_customer_ltv(table, fct, self.as_of)
-        else:
-            out = load_daily_revenue(table, fct)
-        return out.count()
+            return load_customer_ltv(self.w.table(model), self.w.fct_orders, self.as_of).count()
+        if model == "daily_revenue":
+            return load_daily_revenue(self.w.table(model), self.w.fct_orders).count()
+        self._publish(model, getattr(self.w, model))
+        return self.w.rows[model]
+
+    def _publish(self, model: str, rows: DataFrame) -> None:
+        if model in VIEWS:
+            store.materialize(rows, model, "view")
+
+    def _reuse(self, model: str) -> None:
+        """Let later models read what an earlier attempt of this run has written."""
+        if model not in INCREMENTAL:
+            setattr(self.w, model, self.table(model))
+            self._publish(model, getattr(self.w, model))
 
     def finished_models(self) -> set[str]:
         """Models of this run id that the run log records as finished."""
@@ -119,10 +90,9 @@ class NightlyBuild:
         return {r.model_name for r in rows.distinct().collect()}
 
     def _log(self) -> DataFrame | None:
-        try:
-            return store.read_store(self.spark, self.run_log, runs.RUN_LOG_SCHEMA_COLUMNS)
-        except Exception:
+        if not matching(self.spark, self.run_log):
             return None
+        return store.read_store(self.spark, self.run_log, runs.RUN_LOG_SCHEMA_COLUMNS)
 
     def _audit(self, entries: list[runs.ModelRun]) -> None:
         store.append(runs.audit_rows(self.spark, entries), self.run_log, self.run_id)
@@ -130,13 +100,13 @@ class NightlyBuild:
     # Steps.
 
     def check_source_freshness(self) -> DataFrame:
-        """Newest order date against the build date (a warning, never a stop)."""
+        """Newest order date against the build date."""
         orders = read_table(self.spark, self.tables_dir, "raw_orders")
         newest = F.max("order_date")
         age = F.datediff(F.lit(self.as_of), newest) * 24
         return orders.agg(
             F.lit("raw_orders.order_date.freshness").alias("check_name"), newest.alias("newest"),
-            age.alias("age_hours"), (age <= SOURCE_FRESHNESS_HOURS).alias("passed"),
+            age.alias("age_hours"), F.coalesce(age <= SOURCE_FRESHNESS_HOURS, F.lit(False)).alias("passed"),
         )
 
     def run_models(self, stop_before: str | None = None, skip: set[str] = frozenset()) -> list[runs.ModelRun]:
@@ -149,8 +119,7 @@ class NightlyBuild:
         try:
             for model in MODELS:
                 if model in skip:
-                    if model in VIEWS:
-                        store.materialize(getattr(self.w, model), model, "view")
+                    self._reuse(model)
                     continue
                 if model == stop_before:
                     self._audit([runs.ModelRun(self.run_id, model, _now(), None, None, "error")])
@@ -203,11 +172,21 @@ def seed_run_log(spark: SparkSession, tables_dir: str, run_log: str) -> None:
 
 def run_nightly_build(spark: SparkSession, tables_dir: str, warehouse_dir: str, run_log: str,
                       as_of: dt.date = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID,
-                      stop_before: str | None = None, resume: bool = False) -> NightlyBuild:
-    """One nightly run; with ``resume`` the models this run id already finished are reused."""
+                      stop_before: str | None = None, resume: bool = False,
+                      stop_when_stale: bool = False) -> NightlyBuild:
+    """One nightly run; with ``resume`` the models this run id already finished are reused.
+
+    Orders that are not fresh are logged as a warning, or with
+    ``stop_when_stale`` end the run (``BuildStopped``) before its first model.
+    """
     build = NightlyBuild(spark, tables_dir, warehouse_dir, run_log, as_of, run_id)
-    with RunLock(f"{build.dir}/_build.lock"):
-        build.freshness = build.check_source_freshness().collect()
+    with RunLock(spark, f"{build.dir}/_build.lock"):
+        build.freshness = build.check_source_freshness().first()
+        if not build.freshness.passed:
+            stale = f"orders are stale: the newest is of {build.freshness.newest}, the build of {as_of}"
+            if stop_when_stale:
+                raise BuildStopped(stale)
+            log.warning(stale)
         skip = build.finished_models() if resume else set()
         build.run_models(stop_before=stop_before, skip=skip)
         build.check_results = build.run_checks()

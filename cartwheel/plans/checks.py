@@ -13,8 +13,8 @@ from cartwheel.operators import events as ev
 from cartwheel.operators import quality as q
 from cartwheel.operators.staging import CUSTOMER_SEGMENTS, ORDER_STATUSES
 from cartwheel.plans.events import DEFAULT_CHECK_TIME, EventData, all_hours
-from cartwheel.plans.warehouse import Warehouse
-from cartwheel.session import use_utc
+from cartwheel.plans.warehouse import Warehouse, WrittenWarehouse
+from cartwheel.session import fresh_dir, use_utc
 from cartwheel.sources.tables import read_stored_table, read_table
 
 STANDARD = q.SUMMARY_COLUMNS
@@ -412,12 +412,12 @@ def staging_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intermediate_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column tests of the intermediate customer-orders and order-items models."""
-    return _suite(intermediate_suite_checks(Warehouse(spark, tables_dir)))
+    return _suite(intermediate_suite_checks(WrittenWarehouse(spark, tables_dir, fresh_dir(spark, "intermediate_suite"))))
 
 
 def marts_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column tests of the dimension, fact and metric tables."""
-    return _suite(marts_suite_checks(Warehouse(spark, tables_dir)))
+    return _suite(marts_suite_checks(WrittenWarehouse(spark, tables_dir, fresh_dir(spark, "marts_suite"))))
 
 
 def raw_events_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

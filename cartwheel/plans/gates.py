@@ -8,7 +8,7 @@ from cartwheel.operators import event_metrics as em
 from cartwheel.operators import quality as q
 from cartwheel.plans import checks
 from cartwheel.plans.events import EventData
-from cartwheel.plans.warehouse import Warehouse, WrittenWarehouse
+from cartwheel.plans.warehouse import WrittenWarehouse
 from cartwheel.session import fresh_dir
 from cartwheel.sources import store
 from cartwheel.sources.tables import read_stored_table, read_table
@@ -36,7 +36,7 @@ def run_gate(suites: dict[str, list[q.TableChecks]], failures_dir: str, results_
 
 def warehouse_gate(spark: SparkSession, tables_dir: str, output: str, enforce: bool = True) -> DataFrame:
     """The three warehouse suites over models written once under ``output``."""
-    w = WrittenWarehouse(Warehouse(spark, tables_dir), f"{output}/models")
+    w = WrittenWarehouse(spark, tables_dir, f"{output}/models")
     suites = {
         "staging_suite": checks.staging_suite_checks(w),
         "intermediate_suite": checks.intermediate_suite_checks(w),
@@ -72,5 +72,5 @@ def event_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violating rows of every failing staging check, one folder per check; rows stored per check."""
     base = fresh_dir(spark, "store_failures")
-    suite = checks.staging_suite_checks(WrittenWarehouse(Warehouse(spark, tables_dir), f"{base}/models"))
+    suite = checks.staging_suite_checks(WrittenWarehouse(spark, tables_dir, f"{base}/models"))
     return q.store_failures(suite, f"{base}/failures")

@@ -48,38 +48,42 @@ def load_daily_revenue(table: store.VersionedTable, fct: DataFrame, lookback_day
     lookback = dt.timedelta(days=lookback_days) if lookback_days else None
     new_rows = inc.high_water_filter(fct, "order_date", target, "date_day", lookback=lookback)
     delta = metrics.daily_revenue(new_rows).select(*metrics.DAILY_REVENUE_COLUMNS)
-    if target is not None and delta.isEmpty():
-        return target
     return store.upsert(table, delta, ["date_day"], on_schema_change="fail")
 
 
-def daily_revenue_incremental(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> DataFrame:
-    """Daily revenue loaded in two increments: orders before the first May 2025 order, then all."""
+def fact_and_loaded_revenue(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The order fact, and daily revenue loaded from it in two increments."""
     base = fresh_dir(spark, "daily_revenue_incremental")
     fct = materialized_fct(Warehouse(spark, tables_dir), base)
     table = store.VersionedTable(spark, f"{base}/daily_revenue")
     cut = first_late_order(fct)
     first = fct if cut is None else fct.filter(F.col("order_id") < cut)
     load_daily_revenue(table, first, lookback_days)
-    return load_daily_revenue(table, fct, lookback_days)
+    return fct, load_daily_revenue(table, fct, lookback_days)
+
+
+def daily_revenue_incremental(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> DataFrame:
+    """Daily revenue loaded in two increments: orders before the first May 2025 order, then all."""
+    return fact_and_loaded_revenue(spark, tables_dir, lookback_days)[1]
 
 
 def load_customer_ltv(table: store.VersionedTable, fct: DataFrame, as_of: dt.date) -> DataFrame:
-    """Recompute, from full history, customers with rows on or after the last calculation date."""
-    target = table.read()
-    mark = inc.high_water_mark(target, "last_calculated_date")
-    rows = fct
+    """Recompute, from full history, customers with rows on or after the last calculation date.
+
+    Both sides of the join hold one row per customer, however many orders a customer has.
+    """
+    mark = inc.high_water_mark(table.read(), "last_calculated_date")
+    delta = metrics.customer_lifetime_value(fct, as_of).select(*metrics.LTV_COLUMNS)
     if mark is not None:
         changed = fct.filter(F.col("order_date") >= F.lit(mark)).select("customer_id").distinct()
-        rows = fct.join(changed, "customer_id", "left_semi")
-    delta = metrics.customer_lifetime_value(rows, as_of).select(*metrics.LTV_COLUMNS)
+        delta = delta.join(changed, "customer_id", "left_semi")
     return store.upsert(table, delta, ["customer_id"])
 
 
 def late_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the revenue and orders the incrementally loaded daily table misses against a full rebuild."""
-    loaded = daily_revenue_incremental(spark, tables_dir)
-    return metrics.revenue_drift(Warehouse(spark, tables_dir).daily_revenue, loaded)
+    fct, loaded = fact_and_loaded_revenue(spark, tables_dir)
+    return metrics.revenue_drift(metrics.daily_revenue(fct), loaded)
 
 
 def customer_ltv_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +220,5 @@ def reconcile(expected: DataFrame, expected_col: str, actual: DataFrame, actual_
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed fact revenue against the incrementally maintained daily revenue, within 5%."""
-    w = Warehouse(spark, tables_dir)
-    daily = daily_revenue_incremental(spark, tables_dir)
-    completed = w.fct_orders.filter(F.col("is_completed"))
-    return reconcile(completed, "order_total", daily, "total_revenue", "daily_revenue.reconcile")
+    fct, daily = fact_and_loaded_revenue(spark, tables_dir)
+    return reconcile(fct.filter(F.col("is_completed")), "order_total", daily, "total_revenue", "daily_revenue.reconcile")

@@ -31,20 +31,24 @@ class Warehouse:
         self.tables_dir = tables_dir
         self.as_of = as_of
 
+    def _keep(self, name: str, model: DataFrame) -> DataFrame:
+        """What later models and readers of the model ``name`` get."""
+        return model
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw("raw_customers"))
+        return self._keep("stg_customers", staging.stg_customers(self.raw("raw_customers")))
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw("raw_orders"))
+        return self._keep("stg_orders", staging.stg_orders(self.raw("raw_orders")))
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.raw("raw_products"))
+        return self._keep("stg_products", staging.stg_products(self.raw("raw_products")))
 
     @cached_property
     def derived_items(self) -> DataFrame:
@@ -56,12 +60,12 @@ class Warehouse:
 
     @cached_property
     def int_customer_orders(self) -> DataFrame:
-        return cust.int_customer_orders(self.stg_customers, self.customer_order_aggregates, self.as_of)
+        return self._keep("int_customer_orders", cust.int_customer_orders(self.stg_customers, self.customer_order_aggregates, self.as_of))
 
     @cached_property
     def int_order_items(self) -> DataFrame:
         items = staging.derive_order_items(self.stg_orders, keep=("order_total", "payment_method"))
-        return orders.int_order_items(items, self.stg_products)
+        return self._keep("int_order_items", orders.int_order_items(items, self.stg_products))
 
     @cached_property
     def int_order_items_real(self) -> DataFrame:
@@ -73,75 +77,40 @@ class Warehouse:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return cust.dim_customers(self.int_customer_orders)
+        return self._keep("dim_customers", cust.dim_customers(self.int_customer_orders))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return orders.fct_orders(self.stg_orders, self.dim_customers, self.order_item_totals)
+        return self._keep("fct_orders", orders.fct_orders(self.stg_orders, self.dim_customers, self.order_item_totals))
 
     @cached_property
     def customer_lifetime_value(self) -> DataFrame:
-        return metrics.customer_lifetime_value(self.fct_orders, self.as_of)
+        return self._keep("customer_lifetime_value", metrics.customer_lifetime_value(self.fct_orders, self.as_of))
 
     @cached_property
     def daily_revenue(self) -> DataFrame:
-        return metrics.daily_revenue(self.fct_orders)
+        return self._keep("daily_revenue", metrics.daily_revenue(self.fct_orders))
 
 
-class WrittenWarehouse:
+class WrittenWarehouse(Warehouse):
     """The same models, each written once (on first use) under ``folder`` and read back.
 
-    Jobs that read the models many times (check suites, stored failures)
-    use this so every model is computed once instead of once per reader.
+    Jobs that read the models many times (check suites, stored failures, the
+    nightly build) use this so every model is computed once instead of once per
+    reader. ``rows`` has the row count of each model written so far.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str):
-        self.w = warehouse
-        self.spark = warehouse.spark
-        self.as_of = warehouse.as_of
+    def __init__(self, spark: SparkSession, tables_dir: str, folder: str, as_of: dt.date = DEFAULT_AS_OF):
+        super().__init__(spark, tables_dir, as_of)
         self.folder = folder.rstrip("/")
+        self.rows: dict[str, int] = {}
 
-    def _put(self, name: str, df: DataFrame) -> DataFrame:
-        return write_table(df, f"{self.folder}/{name}")
-
-    @cached_property
-    def stg_customers(self) -> DataFrame:
-        return self._put("stg_customers", self.w.stg_customers)
-
-    @cached_property
-    def stg_orders(self) -> DataFrame:
-        return self._put("stg_orders", self.w.stg_orders)
-
-    @cached_property
-    def stg_products(self) -> DataFrame:
-        return self._put("stg_products", self.w.stg_products)
-
-    @cached_property
-    def int_customer_orders(self) -> DataFrame:
-        aggregates = cust.customer_order_aggregates(self.stg_orders)
-        return self._put("int_customer_orders", cust.int_customer_orders(self.stg_customers, aggregates, self.as_of))
-
-    @cached_property
-    def int_order_items(self) -> DataFrame:
-        items = staging.derive_order_items(self.stg_orders, keep=("order_total", "payment_method"))
-        return self._put("int_order_items", orders.int_order_items(items, self.stg_products))
-
-    @cached_property
-    def dim_customers(self) -> DataFrame:
-        return self._put("dim_customers", cust.dim_customers(self.int_customer_orders))
-
-    @cached_property
-    def fct_orders(self) -> DataFrame:
-        totals = orders.order_item_totals(self.int_order_items)
-        return self._put("fct_orders", orders.fct_orders(self.stg_orders, self.dim_customers, totals))
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}")
 
-    @cached_property
-    def customer_lifetime_value(self) -> DataFrame:
-        return self._put("customer_lifetime_value", metrics.customer_lifetime_value(self.fct_orders, self.as_of))
-
-    @cached_property
-    def daily_revenue(self) -> DataFrame:
-        return self._put("daily_revenue", metrics.daily_revenue(self.fct_orders))
+    def _keep(self, name: str, model: DataFrame) -> DataFrame:
+        version, self.rows[name] = self.table(name).commit(model)
+        return self.table(name).read(version)
 
 
 # Jobs over (spark, tables_dir) returning the model as a DataFrame.

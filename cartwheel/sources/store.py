@@ -18,31 +18,20 @@ folder, and readers pick the newest committed one:
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwheel.session import is_local_path, local_path
+from cartwheel.sources.files import matching
 
 
 class SchemaChangeError(ValueError):
     """A delta's columns or types differ from the target table's."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds readable Parquet data."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _write_new(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` to a folder that must not exist yet; returns rows written, counted during the write."""
     obs = Observation()
@@ -65,26 +54,13 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _folders(self) -> list[tuple[int, bool]]:
-        """(version, committed) for every version folder."""
-        if is_local_path(self.path):
-            folder = local_path(self.path)
-            if not os.path.isdir(folder):
-                return []
-            out = []
-            for name in os.listdir(folder):
-                if re.fullmatch(r"version=\d+", name):
-                    committed = os.path.exists(os.path.join(folder, name, "_SUCCESS"))
-                    out.append((int(name.split("=", 1)[1]), committed))
-            return sorted(out)
-        if not _exists(self.spark, self.path):
-            return []
-        files = self.spark.read.parquet(self.path).inputFiles()
-        found = {int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m}
-        return [(v, True) for v in sorted(found)]
+    def _numbers(self, inside: str = "") -> list[int]:
+        """The version numbers present, or those whose folder holds a file named ``inside``."""
+        found = matching(self.spark, f"{self.path}/version=*{inside}")
+        return sorted(int(m.group(1)) for f in found if (m := re.search(r"/version=(\d+)" + inside + "$", f)))
 
     def versions(self) -> list[int]:
-        return [v for v, committed in self._folders() if committed]
+        return self._numbers("/_SUCCESS")
 
     def current_version(self) -> int | None:
         v = self.versions()
@@ -100,11 +76,16 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[int, int]:
         """Write ``df`` as the next version; returns (version, rows written)."""
-        folders = self._folders()
-        nxt = (folders[-1][0] if folders else 0) + 1
+        nxt = max(self._numbers(), default=0) + 1
         rows = _write_new(df, f"{self.path}/version={nxt}", partition_by)
         return nxt, rows
 
+    def stage(self, delta: DataFrame) -> tuple[DataFrame, int]:
+        """Write a delta beside the versions, for uses that read it more than once; returns it with its row count."""
+        folder = f"{self.path}/_deltas/{uuid.uuid4().hex}"
+        rows = _write_new(delta, folder)
+        return self.spark.read.schema(delta.schema).parquet(folder), rows
+
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Rebuild the table at ``path`` as a new version and return that version read back."""
@@ -164,15 +145,17 @@ def upsert(table: VersionedTable, delta: DataFrame, keys: list[str], on_schema_c
     """Replace rows of ``table`` with matching keys, insert the rest, and commit a new version.
 
     ``on_schema_change='fail'`` raises ``SchemaChangeError`` when the delta's
-    columns differ from the table's. Returns the new current table.
+    columns differ from the table's. Returns the new current table, which an
+    empty delta leaves as it was.
     """
     current = table.read()
-    if current is not None and on_schema_change == "fail":
-        check_schema(current, delta)
     if current is not None:
-        delta = delta.select(*current.columns)
-    merged = merge_keyed(current, delta, keys)
-    version, _ = table.commit(merged)
+        if on_schema_change == "fail":
+            check_schema(current, delta)
+        delta, rows = table.stage(delta.select(*current.columns))
+        if not rows:
+            return current
+    version, _ = table.commit(merge_keyed(current, delta, keys))
     return table.read(version)
 
 
@@ -253,9 +236,21 @@ def read_store(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df.drop("batch_id", "append_id")
 
 
-def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """True when a micro-batch already has committed output under ``path``."""
-    return _exists(spark, f"{path.rstrip('/')}/batch={int(batch_id):012d}")
+def _finished_attempts(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
+    """The folder that counts for each committed micro-batch: one whose write finished."""
+    done = matching(spark, f"{path.rstrip('/')}/batch={batch}/attempt=*/_SUCCESS")
+    return list({f.rsplit("/", 3)[1]: f.rsplit("/", 1)[0] for f in done}.values())
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows of one committed micro-batch."""
+    return spark.read.schema(schema).parquet(*_finished_attempts(spark, path, f"{int(batch_id):012d}"))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of every committed micro-batch, with its number as ``batch``; None before the first."""
+    attempts = _finished_attempts(spark, path)
+    return spark.read.option("basePath", path).parquet(*attempts).drop("attempt") if attempts else None
 
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
@@ -264,7 +259,7 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tupl
     Each attempt writes its own folder, so a replay after a failure never
     touches earlier output, and a batch that committed is not written twice.
     """
-    if batch_committed(df.sparkSession, path, batch_id):
+    if _finished_attempts(df.sparkSession, path, f"{int(batch_id):012d}"):
         return 0
     target = f"{path.rstrip('/')}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
     return _write_new(df, target, partition_by)
@@ -283,9 +278,9 @@ class ChangeLog:
         df.write.mode("errorifexists").parquet(target)
 
     def current(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path):
+        log = read_batches(self.spark, self.path)
+        if log is None:
             return None
-        log = self.spark.read.parquet(self.path).drop("attempt")
         cols = [c for c in log.columns if c != "batch"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
         return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

@@ -146,39 +146,49 @@ def run_event_stats(
 def run_windowed_metrics(
     spark: SparkSession, landing: str, output: str, checkpoint: str, window_minutes: int = 15,
     lateness: str = "1 hour", files_per_batch: int = EVENT_FILES_PER_BATCH, continuous: bool = False, trigger_seconds: int = 300,
-    approximate_users: bool = False, state_partitions: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Tumbling event-time windows of valid events with a watermark ``lateness`` behind the latest event.
 
     Rows later than the watermark are dropped; window state is evicted once
     the watermark passes its end. Spark filters late input with the previous
     micro-batch's watermark, so a late row can still count in the batch right
-    after it became late; on-time rows are never dropped. Updated windows go
-    to a change log keyed by window start. Distinct users are exact (a set per open window) unless
-    ``approximate_users`` asks for HyperLogLog++.
+    after it became late; on-time rows are never dropped. State and change log
+    have one small row per window and user, so that no window's users are
+    gathered in one place; ``read_windows`` adds them up.
     """
     use_utc(spark)
     stream = landed(spark, landing, "raw_events", files_per_batch)
     valid = ev.valid_events(ev.validate_events(stream)).withWatermark("timestamp", lateness)
-    users = (
-        F.approx_count_distinct("user_id", 0.01) if approximate_users else F.size(F.collect_set("user_id"))
-    ).cast("bigint")
-    agg = valid.groupBy(F.window("timestamp", f"{window_minutes} minutes").alias("w")).agg(
+    agg = valid.groupBy(F.window("timestamp", f"{window_minutes} minutes").alias("w"), "user_id").agg(
         F.count(F.lit(1)).alias("total_events"),
-        users.alias("unique_users"),
         F.count_if(em.is_type("page_view")).alias("page_views"),
         F.count_if(em.is_type("purchase")).alias("purchases"),
         em.revenue_sum().alias("total_revenue"),
     )
     out = agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "total_events", "unique_users", "page_views", "purchases", "total_revenue",
+        "user_id", "total_events", "page_views", "purchases", "total_revenue",
     )
-    log = store.ChangeLog(spark, output, ["window_start"])
+    log = store.ChangeLog(spark, output, ["window_start", "user_id"])
     writer = out.writeStream.outputMode("update").foreachBatch(lambda df, i: log.write_batch(df, i))
     return _start(spark, writer, checkpoint, continuous, trigger_seconds, state_partitions)
 
 
+def read_windows(spark: SparkSession, output: str) -> DataFrame | None:
+    """The windows of a windowed-metrics stream as they stand; ``unique_users`` is exact and skips NULL users."""
+    by_user = current(spark, output, ["window_start", "user_id"])
+    if by_user is None:
+        return None
+    return by_user.groupBy("window_start", "window_end").agg(
+        F.sum("total_events").alias("total_events"),
+        F.count("user_id").alias("unique_users"),
+        F.sum("page_views").alias("page_views"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
+    )
+
+
 def run_hourly_processor(
     spark: SparkSession, landing: str, event_store: str, output: str, checkpoint: str,
     files_per_batch: int = EVENT_FILES_PER_BATCH, continuous: bool = False, trigger_seconds: int = 6 * 3600,
@@ -195,12 +205,12 @@ def run_hourly_processor(
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = ev.valid_events(ev.validate_events(batch)).withColumn("event_date", F.to_date("timestamp"))
         store.write_batch_once(valid.hint("rebalance", "event_date"), event_store, batch_id, partition_by=("event_date",))
-        if not store.batch_committed(spark, event_store, batch_id):
-            return
-        written = spark.read.parquet(f"{event_store}/batch={int(batch_id):012d}")
+        written = store.read_batch(spark, event_store, batch_id, valid.schema)
         dates = [r.event_date for r in written.select("event_date").distinct().collect()]
+        if not dates:
+            return
         touched = written.select(F.date_trunc("hour", "timestamp").alias("hour")).distinct()
-        stored = spark.read.parquet(event_store).filter(F.col("event_date").isin(dates)).select(*ev.EVENT_COLUMNS)
+        stored = store.read_batches(spark, event_store).filter(F.col("event_date").isin(dates)).select(*ev.EVENT_COLUMNS)
         in_touched = stored.withColumn("hour", F.date_trunc("hour", "timestamp")).join(touched, "hour", "left_semi")
         store.ChangeLog(spark, output, ["hour"]).write_batch(em.hourly_aggregates(in_touched.drop("hour")), batch_id)
 

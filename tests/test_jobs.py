@@ -42,12 +42,14 @@ def test_second_nightly_build_changes_no_table(spark, sf001, tmp_path):
     assert audit.filter(F.col("status") == "success").count() == 18
 
 
-def test_build_lock_allows_one_run(spark, sf001, tmp_path):
-    lock = build.RunLock(str(tmp_path / "wh" / "_build.lock"))
-    with lock:
-        with pytest.raises(RuntimeError):
-            with build.RunLock(str(tmp_path / "wh" / "_build.lock")):
+def test_build_lock_allows_one_run(spark, tmp_path):
+    folder = f"file://{tmp_path}/wh/_build.lock"
+    with build.RunLock(spark, folder):
+        with pytest.raises(RuntimeError, match="another run holds"):
+            with build.RunLock(spark, folder):
                 pass
+    with build.RunLock(spark, folder):
+        pass  # free again
 
 
 def test_gate_raises_after_storing_failures(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_hourly_processor_equals_batch_over_all_hours(spark, sf001, events_df, t
 def test_windowed_metrics_within_bounds(spark, sf001, events_df, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     two_phase(spark, events_df, ["created_at"], tmp_path, lambda l: jobs.run_windowed_metrics(spark, l, out, ckpt))
-    got = {r.window_start: r for r in jobs.current(spark, out, ["window_start"]).collect()}
+    got = {r.window_start: r for r in jobs.read_windows(spark, out).collect()}
     valid = event_plans.EventData(spark, sf001).valid
     full = valid.groupBy(F.window("timestamp", "15 minutes").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("u")
@@ -125,7 +125,7 @@ def test_watermark_drops_only_late_rows(spark, tmp_path):
         os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     jobs.run_windowed_metrics(spark, str(landing), out, ckpt, files_per_batch=1)
-    got = {r.window_start.strftime("%H:%M"): r.total_events for r in jobs.current(spark, out, ["window_start"]).collect()}
+    got = {r.window_start.strftime("%H:%M"): r.total_events for r in jobs.read_windows(spark, out).collect()}
     # On-time rows all count; the first late row may still count (Spark filters late input with the
     # previous batch's watermark), the one after it is dropped.
     assert got["12:00"] == 1 and got["11:30"] == 1
