@@ -87,7 +87,16 @@ class ColumnRule:
     severity: str = ERROR
 
 
-Rule = RowRule | KeyRule | ParentRule | CountRule | ColumnRule
+@dataclass(frozen=True)
+class QueryRule:
+    """A query that returns offending rows, with whatever columns explain them; any row is a failure."""
+
+    name: str
+    offending: DataFrame
+    severity: str = ERROR
+
+
+Rule = RowRule | KeyRule | ParentRule | CountRule | ColumnRule | QueryRule
 
 
 # Rule constructors, named table.column.test.
@@ -243,6 +252,17 @@ def count_summary(df: DataFrame, rule: CountRule) -> DataFrame:
     )
 
 
+def query_summary(df: DataFrame, rule: QueryRule) -> DataFrame:
+    """rows_checked (of the table) and rows_failed (returned by the query), counted in one aggregation."""
+    both = df.select(F.lit(0).alias("_failed")).unionByName(rule.offending.select(F.lit(1).alias("_failed")))
+    return both.agg(
+        F.lit(rule.name).alias("check_name"),
+        F.count_if(F.col("_failed") == 0).alias("rows_checked"),
+        F.count_if(F.col("_failed") == 1).alias("rows_failed"),
+        F.lit(rule.severity).alias("severity"),
+    ).withColumn("passed", F.col("rows_failed") == 0)
+
+
 def column_summaries(spark: SparkSession, df: DataFrame, rules: list[ColumnRule], positions: list[int]) -> DataFrame:
     names = set(df.columns)
     rows = [
@@ -274,6 +294,8 @@ def summarize(df: DataFrame, rules: Sequence[Rule], offset: int = 0) -> DataFram
             parts.append(parent_summary(df, r).select(*SUMMARY_COLUMNS, pos))
         elif isinstance(r, CountRule):
             parts.append(count_summary(df, r).select(*SUMMARY_COLUMNS, pos))
+        elif isinstance(r, QueryRule):
+            parts.append(query_summary(df, r).select(*SUMMARY_COLUMNS, pos))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -297,6 +319,8 @@ def violations(df: DataFrame, rule: Rule) -> DataFrame | None:
         parents = rule.parent.select(F.col(rule.field).alias("_parent_key")).distinct()
         child = df.filter(F.col(rule.col).isNotNull())
         return child.join(parents, child[rule.col] == parents["_parent_key"], "left_anti")
+    if isinstance(rule, QueryRule):
+        return rule.offending
     return None
 
 
@@ -373,13 +397,13 @@ def store_failures(suite: Sequence[TableChecks], path: str) -> DataFrame:
         if row_rules:
             parts.append(row_violations(tc.df, row_rules))
         for r in tc.rules:
-            if isinstance(r, (KeyRule, ParentRule)):
+            if isinstance(r, (KeyRule, ParentRule, QueryRule)):
                 parts.append(violations(tc.df, r).withColumn("check_name", F.lit(r.name)))
         if not parts:
             continue
         rows = parts[0]
         for p in parts[1:]:
-            rows = rows.unionByName(p)
+            rows = rows.unionByName(p, allowMissingColumns=True)
         written.append(store.write_table(rows, f"{path.rstrip('/')}/{tc.table}", partition_by=("check_name",)))
     out = None
     for back in written:

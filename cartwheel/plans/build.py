@@ -138,12 +138,10 @@ class NightlyBuild:
         return done
 
     def suites(self) -> list[q.TableChecks]:
-        """Staging checks on the staged views and mart checks on the tables this build wrote."""
-        marts = checks.marts_checks(
-            self.table("dim_customers"), self.table("fct_orders"),
-            self.table("customer_lifetime_value"), self.table("daily_revenue"),
-        )
-        return checks.staging_suite_checks(self.w) + marts
+        """Staging, mart and business checks on what this build wrote."""
+        dim, fct = self.table("dim_customers"), self.table("fct_orders")
+        marts = checks.marts_checks(dim, fct, self.table("customer_lifetime_value"), self.table("daily_revenue"))
+        return checks.staging_suite_checks(self.w) + marts + checks.business_checks(dim, fct)
 
     def run_checks(self) -> DataFrame:
         suite = self.suites()

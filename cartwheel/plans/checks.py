@@ -146,11 +146,13 @@ def check_is_even(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _standard(q.summarize(lines, [q.is_even("order_lines", "quantity")]))
 
 
+def positive_order_amounts() -> q.RowRule:
+    return q.RowRule("fct_orders.positive_order_amounts", F.col("is_completed"), F.col("order_total") <= 0)
+
+
 def check_positive_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed orders of the fact have a positive total."""
-    fct = Warehouse(spark, tables_dir).fct_orders
-    rule = q.RowRule("fct_orders.positive_order_amounts", F.col("is_completed"), F.col("order_total") <= 0)
-    return _standard(q.summarize(fct, [rule]))
+    return _standard(q.summarize(Warehouse(spark, tables_dir).fct_orders, [positive_order_amounts()]))
 
 
 def check_high_value_has_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +370,18 @@ def marts_checks(dim: DataFrame, fct: DataFrame, ltv: DataFrame, daily: DataFram
     ]
 
 
+def business_checks(dim: DataFrame, fct: DataFrame) -> list[q.TableChecks]:
+    """Rules across columns and tables: completed orders bring money, and high-value customers have orders."""
+    high_value = dim.filter(F.col("is_high_value")).select("customer_id", "full_name", "lifetime_value")
+    without_orders = high_value.join(fct.select("customer_id").distinct(), "customer_id", "left_anti")
+    return [
+        q.TableChecks("fct_orders_business", fct, [positive_order_amounts()]),
+        q.TableChecks("dim_customers_business", dim, [
+            q.QueryRule("dim_customers.high_value_has_orders", without_orders),
+        ]),
+    ]
+
+
 def raw_events_suite_checks(events: DataFrame, stored: DataFrame) -> list[q.TableChecks]:
     """``stored`` has the columns of the files themselves, ``events`` the declared ones."""
     t = "raw_events"

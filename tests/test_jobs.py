@@ -85,3 +85,11 @@ def test_resume_builds_only_unfinished_models(spark, sf001, tmp_path):
     full = build.run_nightly_build(spark, sf001, str(tmp_path / "wh2"), full_log)
     for m in ["fct_orders", "customer_lifetime_value", "daily_revenue"]:
         assert sorted(map(tuple, resumed.table(m).collect())) == sorted(map(tuple, full.table(m).collect()))
+
+
+def test_stale_orders_stop_the_build_if_asked(spark, sf001, tmp_path):
+    with pytest.raises(build.BuildStopped, match="stale"):
+        build.run_nightly_build(
+            spark, sf001, str(tmp_path / "wh"), str(tmp_path / "log"), as_of=dt.date(2025, 7, 1), stop_when_stale=True
+        )
+    assert not (tmp_path / "wh" / "stg_orders").exists()

@@ -45,3 +45,8 @@ def test_row_checks_share_one_scan(spark, sf001):
 def test_projection_prunes_columns(spark, sf001):
     text = plan(warehouse.daily_revenue(spark, sf001))
     assert "first_name" not in text  # customer names are never read for revenue
+
+
+@pytest.mark.parametrize("suite", [checks.intermediate_suite, checks.marts_suite])
+def test_suites_read_written_models(spark, sf001, suite):
+    assert not [f for f in suite(spark, sf001).inputFiles() if "/raw_" in f]

@@ -118,3 +118,25 @@ def test_materialize_kinds(spark, tmp_path):
     assert store.materialize(df, "e", "ephemeral") is df
     with pytest.raises(ValueError):
         store.materialize(df, "x", "snapshot")
+
+
+def test_empty_delta_adds_no_version(spark, tmp_path):
+    t = store.VersionedTable(spark, f"file://{tmp_path}/t")
+    rows = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    store.upsert(t, rows, ["k"])
+    assert store.upsert(t, rows.where("k > 1"), ["k"]).count() == 1
+    assert t.versions() == [1]
+
+
+def test_unfinished_attempt_of_a_batch_is_ignored(spark, tmp_path):
+    df = spark.createDataFrame([(1,)], "a int")
+    half = tmp_path / "s" / "batch=000000000003" / "attempt=died"
+    df.write.parquet(str(half))
+    (half / "_SUCCESS").unlink()  # as if the write had died while committing
+    assert store.write_batch_once(df, str(tmp_path / "s"), 3) == 1
+    assert store.read_batches(spark, str(tmp_path / "s")).count() == 1
+
+
+def test_empty_partitioned_table_reads_back(spark, tmp_path):
+    df = spark.createDataFrame([], "a int, d string")
+    assert store.write_table(df, str(tmp_path / "t"), partition_by=("d",)).count() == 0
