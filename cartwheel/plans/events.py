@@ -121,9 +121,13 @@ def product_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return em.product_interactions(EventData(spark, tables_dir).valid)
 
 
-def event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored (valid) event counts per type and overall."""
-    return em.event_stats(EventData(spark, tables_dir).valid)
+def event_stats(spark: SparkSession, tables_dir: str, event_type: str | None = None) -> DataFrame:
+    """Stored (valid) event counts per type and overall, or the count of one type (0 if there are none)."""
+    valid = EventData(spark, tables_dir).valid
+    if event_type is None:
+        return em.event_stats(valid)
+    of_type = valid.filter(em.is_type(event_type))
+    return of_type.agg(F.lit(event_type).alias("event_type"), F.count(F.lit(1)).alias("event_count"))
 
 
 def latest_events(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:

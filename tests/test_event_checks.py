@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from cartwheel.operators import quality as q
-from cartwheel.plans import checks
+from cartwheel.plans import checks, events
 from cartwheel.plans.incremental import reconcile
 from tests.builders import event, table, ts
 
@@ -101,3 +101,9 @@ def test_reconcile_allows_less_than_five_per_cent(spark, loaded, passed):
     expected = spark.createDataFrame([(Decimal("60.00"),), (Decimal("40.00"),)], "total decimal(10,2)")
     actual = spark.createDataFrame([(Decimal(loaded),)], "revenue decimal(10,2)")
     assert reconcile(expected, "total", actual, "revenue", "r").first().passed is passed
+
+
+def test_count_of_one_event_type(spark, stored):
+    folder = stored([event(), event(event_id="123e4567-e89b-12d3-a456-426614174001"), event(event_type="nonsense")])
+    assert [tuple(r) for r in events.event_stats(spark, folder, "page_view").collect()] == [("page_view", 2)]
+    assert [tuple(r) for r in events.event_stats(spark, folder, "login").collect()] == [("login", 0)]
