@@ -2,10 +2,11 @@
 
 Each text is measured (symbols, repeated lines, repeated wording, length of
 words). Quantile sketches of the measures are built per language and source and
-merged into one per language; a group's thresholds are fences around the middle
-half of its texts, and texts outside are rejected. Groups too small to judge
-take the fences of their language. A fence is never stricter than a floor, so
-that a group of uniformly clean texts doesn't lose the merely unusual ones.
+merged into one per language; a group's thresholds are fences around its usual
+texts, and texts outside are rejected. Groups too small to judge take the fences
+of their language. Each fence stands a margin off, so that a group of uniformly
+clean texts doesn't lose the merely unusual ones. Only the length of words has a
+lower fence too: few symbols or repetitions are no fault.
 
 Fixed rules come first: texts of fewer than 50 words, and texts of which over
 half the words stand in repeated wording, are rejected whatever their group. A
@@ -26,10 +27,18 @@ from cartwheel.session import fresh_dir
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Measures, and the value up to which each is always accepted.
-FLOORS = {"symbol_share": 0.1, "duplicate_line_share": 0.5, "repeated_share": 0.3, "word_length": 12.0}
-#: Distance of a fence from the middle half of a group's texts, in heights of that half.
+#: Measures, the ranks between which a group's usual texts lie, and the margin of the fence. Most texts repeat nothing
+#: and good ones may repeat some lines, so that only the highest hundredth tells what is usual there.
+FENCES = {
+    "symbol_share": (0.25, 0.75, 0.02),
+    "duplicate_line_share": (0.99, 0.99, 0.25),
+    "repeated_share": (0.99, 0.99, 0.25),
+    "word_length": (0.25, 0.75, 0.5),
+}
+#: Distance of a fence, before its margin, from the usual texts, in heights of their range.
 FENCE = 3.0
+#: Size of the sketches; their ranks are right to about 0.4%.
+SKETCH_SIZE = 1000
 #: Texts that a group needs for thresholds of its own.
 LEAST_TEXTS = 200
 SYMBOLS = b"#*$%&|<>"
@@ -82,18 +91,21 @@ def with_shares(measures: DataFrame) -> DataFrame:
 
 
 def thresholds(shares: DataFrame) -> DataFrame:
-    """The highest accepted value of each measure for each language and source."""
+    """The highest accepted value of each measure, and the least length of words, for each language and source."""
     sketches = shares.groupBy("lang", "source").agg(
-        F.count("*").alias("texts"), *[F.kll_sketch_agg_double(F.col(m)).alias(m) for m in FLOORS]
+        F.count("*").alias("texts"), *[F.kll_sketch_agg_double(F.col(m), SKETCH_SIZE).alias(m) for m in FENCES]
     )
     by_lang = sketches.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(F.col(m)).alias(f"lang_{m}") for m in FLOORS]
+        *[F.kll_merge_agg_double(F.col(m), SKETCH_SIZE).alias(f"lang_{m}") for m in FENCES]
     )
     limits = []
-    for measure, floor in FLOORS.items():
+    for measure, (low_rank, high_rank, margin) in FENCES.items():
         sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(measure)).otherwise(F.col(f"lang_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        limits.append(F.greatest(high + FENCE * (high - low), F.lit(floor)).alias(f"most_{measure}"))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (low_rank, high_rank))
+        distance = FENCE * (high - low) + margin
+        limits.append((high + distance).alias(f"most_{measure}"))
+        if measure == "word_length":
+            limits.append((low - distance).alias("least_word_length"))
     return sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits
     )
@@ -108,8 +120,8 @@ def apply_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
-    within = F.lit(True)
-    for measure in FLOORS:
+    within = F.col("word_length") >= F.col("least_word_length")
+    for measure in FENCES:
         within &= F.col(measure) <= F.col(f"most_{measure}")
     limits = thresholds(shares.where(~failed))
     same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))

@@ -130,6 +130,18 @@ def test_rules_adapt_to_each_source(spark):
     assert sum(found[i].kept for i in range(600)) >= 595
 
 
+def test_limits_follow_what_is_usual_in_a_source(spark):
+    rows = [(i, _sentence(80) + " #$" * (10 + i % 20) * (i % 2), "en", "code" if i % 2 else "prose") for i in range(600)]
+    some_symbols = _sentence(80) + " #$" * 12
+    rows += [(900, some_symbols, "en", "prose"), (901, some_symbols, "en", "code")]
+    rows += [(902, " ".join(RNG.choices("abcdefghijklmnopqrstuvwxyz", k=90)), "en", "prose")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
+    assert not any(found[i].base_failed for i in (900, 901, 902))
+    assert [found[i].kept for i in (900, 901, 902)] == [False, True, False]
+    assert all(found[i].kept for i in range(600))
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     model = main_text.train()
     html = (
