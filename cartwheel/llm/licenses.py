@@ -32,6 +32,9 @@ PHRASES = {
 NOTICES = {
     "gpl-notice": "[this {3} is] [free software {12}] licensed under the [terms of the] gnu general public license "
     "[version {1} [or later]]",
+    "gpl-header": "[this {3} is free software] you can redistribute it and or modify it under the terms of "
+    "[version {2} of] the gnu general public license [version {2}] [as published by the free software foundation] "
+    "[either] [version {2} of the license] [or at your option any later version]",
     "apache-notice": "licensed under the apache license [version 2 0]",
     "mit-notice": "[released] [licensed] [distributed] under the [terms of the] mit license",
     "cc-by-notice": "licensed under [a] [the] [creative commons] cc by [nc] [sa] [nd] [{1} 0]",
@@ -44,6 +47,17 @@ NOTICES = {
     "and to permit persons to whom the software is furnished to do so subject to the following conditions the above "
     "copyright notice and this permission notice [including the next paragraph] shall be included in all copies or "
     "substantial portions of the software",
+    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted provided "
+    "that the following conditions are met {1} redistributions of source code must retain the above copyright notice "
+    "[unmodified] [immediately at the beginning of the file] this list of conditions and the following disclaimer {1} "
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+    "following disclaimer in the documentation and or other materials provided with the distribution "
+    "[{1} all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by {16}] "
+    "[{1} neither the name of {12} nor the names of {8} may be used to endorse or promote products derived from this "
+    "software without specific prior written permission] "
+    "[{1} the {1} of {12} may not be used to endorse or promote products derived from this software without specific "
+    "prior written permission]",
 }
 
 

@@ -97,6 +97,42 @@ def test_license_labels(text, labels):
     assert scanner.scan(text)[5] == labels
 
 
+GPL_HEADER = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+BSD_TEXT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission."""
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+   This product includes software developed by the University of California, Berkeley and its contributors."""
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        (GPL_HEADER, "gpl,gpl-header"),
+        (GPL_HEADER.replace("either version 3", "version 2").split(", or")[0], "gpl,gpl-header"),
+        (BSD_TEXT, "bsd-text"),
+        (BSD_TEXT.replace("1.", "*").replace("2.", "*") + BSD_NAMES, "bsd-text"),
+        (BSD_TEXT + BSD_ADVERTISING + BSD_NAMES.replace("3.", "4."), "bsd-text"),
+        (BSD_TEXT + "\n3. The name of the author may not" + BSD_NAMES.split(" may")[1], "bsd-text"),
+    ],
+)
+def test_whole_license_texts_are_covered(text, labels):
+    found = licenses.LicenseScanner(licenses.PHRASES, licenses.NOTICES).scan(text)
+    assert found[5:] == (labels, 1.0)
+
+
 def test_template_regions_and_phrase_places(spark):
     automaton = licenses.TemplateAutomaton("granted [free of charge] by {2} today")
     words = licenses.word_hashes(b"granted free of charge by the owner today granted by today granted free by x today")
