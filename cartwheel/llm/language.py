@@ -3,11 +3,13 @@
 A word that the model knows adds its log frequency in each language. An unseen
 word is scored by the longest character n-grams of it that the model knows
 (from four characters down to one), averaged, so that it weighs as one word.
-Texts that are null or hold no letter are ``und``, with score 0.
+Texts that are null or hold no letter are ``und``, with score 0, and so are texts
+of which most letters belong to scripts that no language of the model is written in.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -26,6 +28,8 @@ TRAINING_DOCUMENTS = 8_000
 #: Most entries (words and n-grams together, the most frequent first) that a model keeps.
 MODEL_ENTRIES = 400_000
 LONGEST_GRAM = 4
+#: Share of a language's letters from which on a script is one of its own, not that of a few quoted words.
+OWN_SCRIPT = 0.01
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Characters hashed at once; bounds the working memory for texts of any length.
 _BLOCK = 1 << 16
@@ -36,6 +40,14 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
+@lru_cache(maxsize=1)
+def _scripts() -> tuple[np.ndarray, np.ndarray]:
+    """Every letter's code point, and the number of its script: the first word of its name, such as LATIN or CJK."""
+    letters = np.flatnonzero(_letters())
+    names = [unicodedata.name(chr(c), "").partition(" ")[0].partition("-")[0] for c in letters]
+    return letters.astype(np.uint32), np.unique(names, return_inverse=True)[1]
+
+
 def _blocks(text: str) -> Iterator[np.ndarray]:
     """Code points of the lower-cased text, cut at spaces."""
     at = 0
@@ -98,8 +110,19 @@ class LanguageModel:
             tables[size] = table, 64 - bits
         return tables
 
+    @cached_property
+    def _readable(self) -> np.ndarray:
+        """For each code point, whether it is a letter of a script that a language of the model is written in."""
+        letters, scripts = _scripts()
+        at, known = self._find(1, _gram_hashes(letters, 1))
+        shares = np.zeros((scripts.max() + 1, len(self.languages)))
+        np.add.at(shares, scripts[known], np.exp(self.logs[1][at[known]]))
+        readable = np.zeros(0x110000, bool)
+        readable[letters] = (shares >= OWN_SCRIPT).any(1)[scripts]
+        return readable
+
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "_slots"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_slots", "_readable")}
 
     def _find(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entry of each hash, and whether there is one."""
@@ -115,7 +138,7 @@ class LanguageModel:
             known[rest] = keys[at[rest]] == hashes[rest]
         return at, known
 
-    def _block_scores(self, codes: np.ndarray) -> tuple[np.ndarray, int]:
+    def _block_scores(self, codes: np.ndarray) -> np.ndarray:
         words, starts, ends = _words(codes)
         at, known = self._find(0, words)
         total = self.logs[0][at[known]].sum(0, dtype=np.float64)
@@ -134,16 +157,18 @@ class LanguageModel:
                 sums = np.bincount(owner, self.logs[size][at[hit], k], minlength=len(starts))
                 total[k] += (sums[found > 0] / found[found > 0]).sum()
             starts, ends = starts[found == 0], ends[found == 0]
-        return total, len(words)
+        return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability."""
-        total, words = np.zeros(len(self.languages)), 0
+        if not self.languages:
+            return UNDETERMINED, 0.0
+        total, letters, readable = np.zeros(len(self.languages)), 0, 0
         for codes in _blocks(text) if isinstance(text, str) else ():
-            scores, n = self._block_scores(codes)
-            total += scores
-            words += n
-        if not words or not self.languages:
+            total += self._block_scores(codes)
+            letters += np.count_nonzero(_letters()[codes])
+            readable += np.count_nonzero(self._readable[codes])
+        if not letters or 2 * readable < letters:
             return UNDETERMINED, 0.0
         odds = np.exp(total - total.max())
         return self.languages[int(odds.argmax())], float(odds.max() / odds.sum())

@@ -51,6 +51,18 @@ def test_language_backs_off_from_words_to_characters(spark):
     assert {r.doc_id for r in language.drop_unidentified(docs, model).collect()} == {*range(40), 91}
 
 
+def test_texts_in_an_unlearned_script_have_no_language(spark):
+    rows = [(i, "the weather was rather strange this morning", "en") for i in range(40)]
+    rows[7] = (7, "the weather in αβγ was strange " + "this morning " * 20, "en")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    greek, chinese = "ο καιρός ήταν μάλλον περίεργος σήμερα αβγ", "今天早上天气有点奇怪 the"
+    assert model.predict(greek) == model.predict(chinese) == ("und", 0.0)
+    assert model.predict("the strange καιρός this morning")[0] == "en"
+    more = docs.union(spark.createDataFrame([(50, greek, None), (51, chinese, None)], docs.schema))
+    assert {r.doc_id for r in language.drop_unidentified(more, model).collect()} == set(range(40))
+
+
 def test_tree_marginals_match_enumeration():
     model = binary_tree.BinaryTreeModel(np.zeros(1), np.array([[0.5, -0.7], [-0.2, 0.9]]))
     parents, scores = [-1, 0, 0, 1, 1, -1], [0.3, -1.0, 0.8, 0.1, -0.4, 2.0]
