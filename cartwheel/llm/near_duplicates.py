@@ -288,6 +288,14 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int
 ) -> DataFrame:
-    """One document of each class, the one with the smallest id, with all its columns."""
-    dropped = near_duplicate_classes(docs, id_column, text_column, **options).where("NOT kept")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_column)), id_column, "left_anti")
+    """One document of each class, the one with the smallest id, with all its columns.
+
+    Rows that repeat both id and text are kept once. Different texts that share an id count as one document: they
+    are kept together, or dropped together if one of them has a near duplicate with a smaller id.
+    """
+    classes = near_duplicate_classes(docs, id_column, text_column, **options)
+    dropped = classes.where("NOT kept").select(F.col("doc_id").alias(id_column))
+    repeated = docs.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").select(id_column)
+    once = docs.join(dropped.union(repeated), id_column, "left_anti")
+    several = docs.join(repeated, id_column, "left_semi").join(dropped, id_column, "left_anti")
+    return once.unionByName(several.dropDuplicates([id_column, text_column]))

@@ -90,6 +90,16 @@ def test_near_duplicate_classes_match_brute_force(spark, monkeypatch):
     assert found[3].n_shingles == 1
 
 
+def test_repeated_rows_are_kept_once(spark):
+    one, other, third = (" ".join(_words(seed, 60)) for seed in (21, 22, 23))
+    rows = [(1, one), (1, one), (2, one), (3, other), (3, third), (3, third), (4, third), (5, None), (5, None)]
+    rows += [(6, " ".join(_words(24, 60))), (6, one)]  # the second text is a copy of document 1, so both are dropped
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4
+    assert set(kept) == {(1, one), (3, other), (3, third), (5, None)}
+
+
 def test_classes_follow_long_chains(spark, tmp_path):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     classes = near_duplicates.connected_classes(links, str(tmp_path / "rounds")).collect()
