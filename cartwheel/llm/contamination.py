@@ -194,9 +194,11 @@ def find_overlaps(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The documents without any passage of a benchmark item, with all their columns."""
-    overlaps = find_overlaps(docs, items, id_column, text_column).select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(overlaps, id_column, "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents without any passage of a benchmark item, with all their columns.
+
+    Each row is judged by its own text, whatever its id: ids may be null or shared by different texts.
+    """
+    keyed = docs.withColumn("_text_key", F.md5(F.col(text_column)))
+    overlaps = find_overlaps(keyed, items, "_text_key", text_column).select(F.col("doc_id").alias("_text_key"))
+    return keyed.join(overlaps.distinct(), "_text_key", "left_anti").drop("_text_key")

@@ -129,6 +129,15 @@ def test_overlaps_are_found_despite_replaced_words(spark):
     assert contamination.find_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_contaminated_rows_are_dropped_whatever_their_id(spark):
+    passage, clean = " ".join(_words(1, 40)), " ".join(_words(2, 40))
+    rows = [(None, passage), (None, clean), (None, None), (1, passage + " more"), (1, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    kept = {tuple(r) for r in contamination.drop_contaminated(docs, items).collect()}
+    assert kept == {(None, clean), (None, None), (1, clean)}
+
+
 def test_token_totals_follow_signed_changes_and_ignore_repeats(spark, tmp_path):
     schema = "change string, source string, lang string, tokenizer string, tokens long, previous_tokens long"
     rows = lambda *changes: spark.createDataFrame(list(changes), schema)
