@@ -7,8 +7,10 @@ and benchmark items are joined on these hashes. Every hit is then verified: the
 words around it are laid beside the item's, and an overlap is a stretch in
 which nearly all of them agree.
 
-A null or empty text, and an item shorter than the shortest overlap, has no
-overlap. Repeated document rows are reported once.
+An item shorter than the shortest overlap is found wherever a document holds it
+whole and word for word, by a hash of all its words; this goes for an item of a
+single common word too. A null or empty text has no overlap. Repeated document
+rows are reported once.
 """
 
 from __future__ import annotations
@@ -34,12 +36,17 @@ CONTEXT = 32
 FILTER_BITS = 25
 
 
-def seed_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def item_seeds(n_words: int) -> tuple[str, ...]:
+    """The seeds that find an item of this length: for a short one, a seed that marks all its words."""
+    return ("1" * n_words,) if 0 < n_words < SHORTEST_OVERLAP else SEEDS
+
+
+def seed_hashes(words: np.ndarray, seeds: tuple[str, ...] = SEEDS) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of every place of every seed."""
     places, hashes = [], []
-    for number, seed in enumerate(SEEDS):
+    for seed in seeds:
         last = max(len(words) - len(seed) + 1, 0)
-        found = np.full(last, number + 1, np.uint64)
+        found = np.full(last, int(seed, 2), np.uint64)
         for k, marked in enumerate(seed):
             if marked == "1" and last:
                 found = found * np.uint64(0x9E3779B97F4A7C15) + words[k : k + last]
@@ -102,7 +109,7 @@ def _item_words(items: DataFrame, id_column: str, text_column: str) -> DataFrame
             rows = []
             for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
                 words = word_hashes(alphanumeric_lower(text))
-                places, hashes = seed_hashes(words)
+                places, hashes = seed_hashes(words, item_seeds(len(words)))
                 rows.append((item_id, words.tobytes(), hashes.view(np.int64), places.astype(np.int32)))
             yield pd.DataFrame(rows, columns=["item_id", "item_words", "seeds", "places"])
 
@@ -112,7 +119,9 @@ def _item_words(items: DataFrame, id_column: str, text_column: str) -> DataFrame
     )
 
 
-def _document_regions(docs: DataFrame, id_column: str, text_column: str, bits: np.ndarray) -> DataFrame:
+def _document_regions(
+    docs: DataFrame, id_column: str, text_column: str, bits: np.ndarray, seeds: tuple[str, ...]
+) -> DataFrame:
     """The parts of documents with seed hashes that may be an item's, and those hashes."""
     shared_bits = docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -121,7 +130,7 @@ def _document_regions(docs: DataFrame, id_column: str, text_column: str, bits: n
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(alphanumeric_lower(text))
-                places, hashes = seed_hashes(words)
+                places, hashes = seed_hashes(words, seeds)
                 hits = _passes(shared_bits.value, hashes)
                 hits = hits[np.argsort(places[hits], kind="stable")]
                 breaks = np.flatnonzero(np.diff(places[hits]) > CONTEXT) + 1
@@ -150,16 +159,19 @@ def find_overlaps(
     """One row per overlap: document, item, and where and how long the overlap is, in words."""
     spark = docs.sparkSession
     item_words = _item_words(items, item_id_column, item_text_column)
-    item_seeds = item_words.select("item_id", F.arrays_zip("seeds", "places").alias("hits")).select(
+    seed_rows = item_words.select("item_id", F.arrays_zip("seeds", "places").alias("hits")).select(
         "item_id", F.inline("hits").alias("seed", "item_at")
     )
+    lengths = item_words.select((F.length("item_words") / 8).cast("int").alias("n")).distinct()
+    short = [r.n for r in lengths.where(F.col("n").between(1, SHORTEST_OVERLAP - 1)).collect()]
+    seeds = SEEDS + tuple(seed for n in sorted(short) for seed in item_seeds(n))
     folder = fresh_dir(spark, "document_regions")
-    _document_regions(docs, id_column, text_column, _seed_filter(item_seeds)).write.parquet(folder)
+    _document_regions(docs, id_column, text_column, _seed_filter(seed_rows), seeds).write.parquet(folder)
     regions = spark.read.parquet(folder)
     aligned = (
         regions.select("doc_id", "region", F.arrays_zip("seeds", "places").alias("hits"))
         .select("doc_id", "region", F.inline("hits").alias("seed", "doc_at"))
-        .join(item_seeds, "seed")
+        .join(seed_rows, "seed")
         .select("doc_id", "region", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
@@ -172,7 +184,11 @@ def find_overlaps(
                 first = max(pair.region, pair.shift)  # in the document, where both have words
                 end = min(pair.region + len(doc), pair.shift + len(item))
                 same = doc[first - pair.region : end - pair.region] == item[first - pair.shift : end - pair.shift]
-                for start, stop in overlapping_stretches(same):
+                if len(item) < SHORTEST_OVERLAP:
+                    stretches = [(0, len(item))] if len(same) == len(item) and same.all() else []
+                else:
+                    stretches = overlapping_stretches(same)
+                for start, stop in stretches:
                     agreeing = int(same[start:stop].sum())
                     found.append(
                         (pair.doc_id, pair.item_id, first + start, stop - start, first + start - pair.shift, agreeing)

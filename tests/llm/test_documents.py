@@ -138,6 +138,22 @@ def test_contaminated_rows_are_dropped_whatever_their_id(spark):
     assert kept == {(None, clean), (None, None), (1, clean)}
 
 
+def test_short_items_are_found_whole(spark):
+    item = _words(11, 5)
+    texts = [
+        " ".join(_words(12, 90) + item + _words(13, 90)).upper(),
+        " ".join(_words(14, 90) + item[:4]),
+        " ".join(item),
+        " ".join(_words(15, 20) + item[:2] + ["other"] + item[3:]),
+        " ".join(_words(16, 20) + _words(17, 11)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, " ".join(item) + "?"), (2, " ".join(_words(17, 11))), (3, "")]
+    found = contamination.find_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    places = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.item_first_word, r.n_agreeing) for r in found}
+    assert places == {(0, 1, 90, 5, 0, 5), (2, 1, 0, 5, 0, 5), (4, 2, 20, 11, 0, 11)}
+
+
 def test_token_totals_follow_signed_changes_and_ignore_repeats(spark, tmp_path):
     schema = "change string, source string, lang string, tokenizer string, tokens long, previous_tokens long"
     rows = lambda *changes: spark.createDataFrame(list(changes), schema)
