@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,14 +31,18 @@ OPEN_SEQUENCES = 4096
 END_TOKEN = 0
 #: Vocabulary of the byte-level BPE tokenizer, as ranks, and the pattern that splits texts for it.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Text that stands for a single token, numbered after the vocabulary.
+SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> tiktoken.Encoding:
+def tokenizer(path: str) -> Callable[[str], list[int]]:
+    """Gives the token ids of a text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return lambda text: encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
 
 
 class OpenSequences:
@@ -98,7 +102,7 @@ def pack_documents(
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(vocabulary).encode_ordinary
+        encode = tokenizer(vocabulary)
         sequences = OpenSequences(sequence_tokens, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             pieces = []

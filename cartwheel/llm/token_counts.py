@@ -30,7 +30,7 @@ def token_count(text: Column, tokenizer_dir: str | None = None) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = tokenizer(vocabulary).encode_ordinary
+        encode = tokenizer(vocabulary)
         for texts in batches:
             yield texts.map(lambda text: len(encode(text)) if isinstance(text, str) else 0).astype("int64")
 

@@ -40,7 +40,6 @@ def test_packed_pieces_hold_every_token_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, piece string")
     pieces = packing.pack_documents(docs, sequence_tokens=64).toPandas()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     for doc_id, text in enumerate(ODD_TEXTS):
         own = pieces[pieces.doc_id == doc_id].drop_duplicates("piece").sort_values("piece")
         ids = np.frombuffer(b"".join(own.tokens), "<u4").tolist()
