@@ -73,10 +73,22 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, in a new store of totals."""
-    changes = token_counts.insertions(_table(spark, tables_dir, "documents"))
+    """Documents and tokens by source, language and tokenizer version, in a new store that follows a table's changes.
+
+    The documents come in three loads, first counted with an end token each and then revised to their text alone. One
+    load is taken out and put back. Every batch is committed again, as after a restart. The totals equal a full count.
+    """
+    folder = fresh_dir(spark, "token_counts")
+    token_counts.insertions(_table(spark, tables_dir, "documents")).write.parquet(folder)
+    counted, with_end = spark.read.parquet(folder), F.col("tokens") + 1
+    loads = [counted.where(F.col("tokens") % 3 == k) for k in range(3)]
+    batches = {f"load-{k}": load.withColumn("tokens", with_end) for k, load in enumerate(loads)}
+    for k, load in enumerate(loads):
+        batches[f"revision-{k}"] = load.withColumns({"change": F.lit("revise"), "previous_tokens": with_end})
+    batches |= {"removal": loads[0].withColumn("change", F.lit("delete")), "return": loads[0]}
     totals = token_counts.TokenTotals(spark, fresh_dir(spark, "token_totals"))
-    totals.commit("first-load", changes)
+    for name, changes in [*batches.items(), *batches.items()]:
+        totals.commit(name, changes)
     return totals.read()
 
 

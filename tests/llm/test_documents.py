@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cartwheel.llm import contamination, near_duplicates, packing, token_counts
+from cartwheel.llm import contamination, near_duplicates, packing, queries, token_counts
 from cartwheel.llm.words import spaced, spaced_lower, word_hashes, word_spans
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "Ünï çødé  😀 <|endoftext|>", "a" * 70_000, "word " * 5000]
@@ -168,6 +168,21 @@ def test_token_totals_follow_signed_changes_and_ignore_repeats(spark, tmp_path):
         totals.commit("4", rows(("move", "a", "en", "v1", 1, None)))
 
 
+def test_totals_of_a_changing_table_equal_a_full_count(spark, data_root, monkeypatch):
+    commits, commit = [], token_counts.TokenTotals.commit
+
+    def recorded(self, batch, changes):
+        commits.append(({r.change for r in changes.select("change").distinct().collect()}, commit(self, batch, changes)))
+
+    monkeypatch.setattr(token_counts.TokenTotals, "commit", recorded)
+    found = queries.token_totals(spark, f"{data_root}/sf0.001").collect()
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    expected = token_counts.signed_totals(token_counts.insertions(docs)).collect()
+    assert sorted(map(str, found)) == sorted(map(str, expected))
+    assert set().union(*(kinds for kinds, _ in commits)) == {"insert", "revise", "delete"}
+    assert [new for _, new in commits] == [True] * 8 + [False] * 8
+
+
 def test_inserted_documents_are_counted_by_group(spark):
     docs = spark.createDataFrame([("s", "en", "one two"), ("s", "en", None), (None, None, "")], "source string, lang string, text string")
     found = token_counts.signed_totals(token_counts.insertions(docs)).collect()
