@@ -18,6 +18,7 @@ from cartwheel.llm import (
     main_text,
     near_duplicates,
     packing,
+    pieces,
     quality_rules,
     token_counts,
     toxicity,
@@ -116,3 +117,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page, and its length."""
     texts = main_text.extract_main_text(_table(spark, tables_dir, "pages"), main_text.train())
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sentence pieces each document has, and checksums of their ids and of the text decoded from them."""
+    encoded = pieces.encode_documents(_table(spark, tables_dir, "documents"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded_text(F.col("ids")), 256).alias("decoded_sha256"),
+    )
