@@ -1,11 +1,11 @@
 """Groups of spelling variants: words that differ in one character, led by the most frequent.
 
 Words are found through an index of grams of variable length. From each place of
-a word a gram grows while it is frequent, so common beginnings are told apart by
-longer grams. One edit can only change the grams around it. Per word that gives
-a bound on changed grams, and among one more gram than this, taken rarest first,
-two near words always share one, at the same place of a word of the right
-length. Only those lists are merged, and every pair met there is verified.
+a word a gram grows while it is frequent, so common runs are told apart by longer
+grams. One edit changes only the grams that hold it. Of two grams that don't
+overlap, a near word therefore has at least one, at a known place. Each word
+looks through the lists of its rarest such two, and every word met there is
+verified.
 
 The frequent grams come from a bounded sample of the words. They decide how long
 the lists are, never which words are found.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,8 +33,10 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 SHORTEST, RAREST = 6, 5
 #: How many times as frequent as a word its form has to be.
 LEAD = 5
-#: Length of grams. No gram may be longer than the shortest word, or one edit could change all grams of a word.
-SHORTEST_GRAM, LONGEST_GRAM = 2, 6
+#: Length of grams, which also never exceed half a word.
+SHORTEST_GRAM, LONGEST_GRAM = 2, 8
+#: Places from the start of a word at which grams are looked for; they hold many pairs of grams that don't overlap.
+PLACES = 32
 #: Words in the sample for frequent grams, the longest of them, and the number of words from which a gram is frequent.
 SAMPLE, LONGEST_SAMPLED, FREQUENT = 50_000, 40, 8
 #: Longest words that Spark's own edit distance, quadratic in their length, compares.
@@ -48,62 +51,78 @@ def words_of(docs: DataFrame, shortest: int = SHORTEST, id_column: str = "doc_id
     return docs.select(F.col(id_column).alias("doc_id"), F.explode(runs).alias("word")).where(F.length("word") >= shortest)
 
 
-def frequent_grams(words: list[str], longest: int) -> dict[str, int]:
+def frequent_grams(words: list[str]) -> dict[str, int]:
     """The grams that a gram may grow beyond, with the number of words that hold them."""
     held: Counter[str] = Counter()
     for word in words:
         spelled = f" {word} "
-        sizes = range(SHORTEST_GRAM, longest)
+        sizes = range(SHORTEST_GRAM, LONGEST_GRAM)
         held.update({spelled[k : k + size] for size in sizes for k in range(len(spelled) - size + 1)})
     return {gram: n for gram, n in held.items() if n >= FREQUENT}
 
 
-def listed_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[str, int]]:
-    """The grams, with their places, of which any word one edit away shares at least one."""
-    spelled = f" {word} "
-    grams, covering = [], [0] * len(spelled)
-    for start in range(len(spelled) - SHORTEST_GRAM + 1):
-        end = start + SHORTEST_GRAM
-        while end < min(start + longest, len(spelled)) and spelled[start:end] in frequent:
+def variable_grams(word: str, size: int, frequent: dict[str, int]) -> list[tuple[str, int]]:
+    """The gram at each of a word's first places, at most half as long as a word of ``size`` characters."""
+    spelled, longest = f" {word} ", min(LONGEST_GRAM, size // 2 + 1)
+    grams = []
+    for start in range(min(len(spelled) - 1, PLACES + 1)):
+        end, last = start + SHORTEST_GRAM, min(start + longest, len(spelled))
+        while end < last and spelled[start:end] in frequent:
             end += 1
-        grams.append((frequent.get(spelled[start : end - 1], 0), spelled[start:end], start))
-        for place in range(start, end):
-            covering[place] += 1
-    changed = max(covering[1:])
-    return [(gram, place) for _, gram, place in sorted(grams)[: changed + 1]]
+        grams.append((spelled[start:end], start))
+    return grams
+
+
+def rarest_apart(grams: list[tuple[str, int]], frequent: dict[str, int]) -> tuple[tuple[str, int], tuple[str, int]]:
+    """The two grams, the first one ending before the other starts, with the shortest lists as far as is known."""
+    ranked = [(frequent.get(gram[:-1], 0), -len(gram), gram, place) for gram, place in grams]
+    after = list(accumulate(reversed(ranked), min))[::-1]
+    first = min(
+        (ranked[k][0] + after[end][0], ranked[k], after[end])
+        for k, (gram, place) in enumerate(grams)
+        if (end := place + len(gram)) < len(grams)
+    )
+    return first[1][2:], first[2][2:]
+
 
+def index_entries(word: str, frequent: dict[str, int]) -> Iterator[tuple[bool, str, int, int]]:
+    """Whether it is looked for or listed, gram, size of the word to find, and place there.
+
+    Words look for others of their own size and of one character more.
+    """
+    size = len(word)
+    own = variable_grams(word, size, frequent)
+    (before, start), (behind, end) = rarest_apart(own[:PLACES], frequent)
+    yield from ((True, before, size + more, start) for more in (0, 1))
+    yield from ((True, behind, size + more, end + more) for more in (0, 1))
+    yield from ((False, gram, size, place) for gram, place in {*own, *variable_grams(word, size - 1, frequent)})
 
-def near_words(counted: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+
+def near_words(counted: DataFrame) -> DataFrame:
     """Pairs of words (``word``, ``n``, ``other``, ``other_n``) that differ in one character inserted, deleted or replaced.
 
-    ``counted`` has one row per ``word`` with its ``n``. Each pair comes once.
+    ``counted`` has one row per ``word``, of two characters at least, with its ``n``. Each pair comes once.
     """
-    spark, longest = counted.sparkSession, min(LONGEST_GRAM, shortest)
+    spark, folder = counted.sparkSession, fresh_dir(counted.sparkSession, "grams")
     sampled = bounded_sample(counted.where(F.length("word") <= LONGEST_SAMPLED), SAMPLE, "word").select("word")
-    frequent = spark.sparkContext.broadcast(frequent_grams([row.word for row in sampled.collect()], longest))
+    frequent = spark.sparkContext.broadcast(frequent_grams([row.word for row in sampled.collect()]))
 
     def decompose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (word, n, gram, place)
+                (word, n, *entry)
                 for word, n in zip(batch["word"], batch["n"], strict=True)
-                for gram, place in listed_grams(word, frequent.value, longest)
+                for entry in index_entries(word, frequent.value)
             ]
-            yield pd.DataFrame(rows, columns=["word", "n", "gram", "place"])
-
-    folder = fresh_dir(spark, "grams")
-    counted.select("word", "n").mapInPandas(decompose, "word string, n long, gram string, place int").write.parquet(folder)
-    grams = spark.read.parquet(folder)
-    size = F.length("word")
-
-    def listed(size_offset: int, place_offset: int):
-        return F.xxhash64("gram", size + size_offset, F.col("place") + place_offset)
+            yield pd.DataFrame(rows, columns=["word", "n", "sought", "gram", "size", "place"])
 
-    index = grams.select(listed(0, 0).alias("list"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    # The other word is as long, or longer by a character before or after the shared gram.
-    sought = F.explode(F.array(listed(0, 0), listed(1, 0), listed(1, 1)))
+    counted.select("word", "n").mapInPandas(
+        decompose, "word string, n long, sought boolean, gram string, size int, place int"
+    ).select("word", "n", "sought", F.xxhash64("gram", "size", "place").alias("list")).write.parquet(folder)
+    entries, size = spark.read.parquet(folder), F.length("word")
+    listed = entries.where("NOT sought").select("list", F.col("word").alias("other"), F.col("n").alias("other_n"))
     once = (F.length("other") > size) | (F.col("other") > F.col("word"))
-    met = grams.select(sought.alias("list"), "word", "n").join(index, "list").where(once).drop("list")
+    met = entries.where("sought").select("list", "word", "n").join(listed, "list").where(once).drop("list")
     usual = met.where((size <= LONGEST_USUAL) & (F.levenshtein("word", "other", 1) == 1))
     long = met.where((size > LONGEST_USUAL) & (F.length("other") > LONGEST_USUAL)).where(_one_edit_apart("word", "other"))
     return usual.unionByName(long).distinct()
@@ -148,7 +167,7 @@ def spelling_variants(words: DataFrame, shortest: int = SHORTEST, rarest: int =
     counted.where(F.col("n") >= rarest).write.parquet(f"{folder}/words")
     counted = spark.read.parquet(f"{folder}/words")
 
-    pairs = near_words(counted, shortest)
+    pairs = near_words(counted)
     seen_from = [
         F.struct(F.col(a).alias("word"), F.col(b).alias("other"), F.col({"word": "n", "other": "other_n"}[b]).alias("other_n"))
         for a, b in (("word", "other"), ("other", "word"))

@@ -36,18 +36,17 @@ def _made_up_counts(n: int, letters: str) -> dict[str, int]:
     return counts
 
 
-def test_every_near_word_shares_a_listed_gram():
+def test_near_words_are_listed_where_they_are_sought():
     rng = random.Random(5)
     words = list(_made_up_counts(3000, "abcé"))
-    frequent = spelling.frequent_grams(words, 6)
+    frequent = spelling.frequent_grams(words)
     assert frequent
-    for word in rng.sample(words, 150):
-        own = spelling.listed_grams(word, frequent, 6)
+    for word in [*rng.sample(words, 150), "ab", "abc"]:
+        sought = {entry[1:] for entry in spelling.index_entries(word, frequent) if entry[0]}
+        assert len(sought) <= 4
         for other in _edits(word, "abcé"):
             if len(other) >= len(word):
-                shift = len(other) - len(word)
-                listed = spelling.listed_grams(other, frequent, 6)
-                assert any((gram, at + k) in listed for gram, at in own for k in (0, shift))
+                assert sought & {entry[1:] for entry in spelling.index_entries(other, frequent) if not entry[0]}
 
 
 def test_variants_equal_all_edits(spark):
