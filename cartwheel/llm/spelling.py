@@ -52,11 +52,11 @@ def words_of(docs: DataFrame, shortest: int = SHORTEST, id_column: str = "doc_id
 
 
 def frequent_grams(words: list[str]) -> dict[str, int]:
-    """The grams that a gram may grow beyond, with the number of words that hold them."""
+    """The grams that are frequent, with the number of words that hold them."""
     held: Counter[str] = Counter()
     for word in words:
         spelled = f" {word} "
-        sizes = range(SHORTEST_GRAM, LONGEST_GRAM)
+        sizes = range(SHORTEST_GRAM, LONGEST_GRAM + 1)
         held.update({spelled[k : k + size] for size in sizes for k in range(len(spelled) - size + 1)})
     return {gram: n for gram, n in held.items() if n >= FREQUENT}
 
@@ -75,7 +75,7 @@ def variable_grams(word: str, size: int, frequent: dict[str, int]) -> list[tuple
 
 def rarest_apart(grams: list[tuple[str, int]], frequent: dict[str, int]) -> tuple[tuple[str, int], tuple[str, int]]:
     """The two grams, the first one ending before the other starts, with the shortest lists as far as is known."""
-    ranked = [(frequent.get(gram[:-1], 0), -len(gram), gram, place) for gram, place in grams]
+    ranked = [(frequent.get(gram, 0), -len(gram), gram, place) for gram, place in grams]
     after = list(accumulate(reversed(ranked), min))[::-1]
     first = min(
         (ranked[k][0] + after[end][0], ranked[k], after[end])
