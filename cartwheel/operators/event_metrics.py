@@ -241,3 +241,35 @@ def conversion_funnel(enriched: DataFrame, start: dt.datetime = DEFAULT_START, e
             "cart_to_purchase_rate": F.try_divide(F.col("purchase_sessions").cast("double"), F.col("cart_sessions")),
         }
     )
+
+
+ACTIVE_DAYS = {"active_users": 1, "active_users_7d": 7, "active_users_30d": 30}
+
+
+def rolling_active_users(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per day, the distinct users active on it and in the 7 and 30 days up to it, and users never seen before.
+
+    A user counts from an active day until the next one, or until the window has passed it. Users are therefore
+    reduced to counts by day and days until their next visit, and only these few rows are spread over the calendar.
+    """
+    longest, day = max(ACTIVE_DAYS.values()), F.col("event_date")
+    visits = events.filter(F.col("user_id").isNotNull()).select("user_id", F.to_date("timestamp").alias("event_date")).distinct()
+    by_user = Window.partitionBy("user_id").orderBy("event_date")
+    pause = F.least(F.coalesce(F.date_diff(F.lead(day).over(by_user), day), F.lit(longest)), F.lit(longest))
+    is_new = F.lag(day).over(by_user).isNull()
+    pauses = visits.select(day, pause.alias("pause"), is_new.alias("is_new")).groupBy("event_date", "pause", "is_new").agg(
+        F.count("*").alias("users")
+    )
+    spread = pauses.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("pause") - 1)))
+    users, age = F.col("users"), F.col("age")
+    daily = spread.groupBy(F.date_add(day, age).alias("event_date")).agg(
+        *[F.sum(F.when(age < days, users)).alias(name) for name, days in ACTIVE_DAYS.items()],
+        F.sum(F.when((age == 0) & F.col("is_new"), users)).alias("new_users"),
+    )
+    calendar = events.sparkSession.range((last - first).days + 1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("event_date")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in (*ACTIVE_DAYS, "new_users")]
+    return calendar.join(daily, "event_date", "left").select("event_date", *counts).withColumn(
+        "stickiness", F.try_divide("active_users", "active_users_30d")
+    )

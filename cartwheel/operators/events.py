@@ -164,3 +164,19 @@ def enrich_events(events: DataFrame) -> DataFrame:
         device_category(F.col("device_type")).alias("device_category"),
         price_tier(F.col("price")).alias("price_tier"),
     )
+
+
+def as_deliveries(events: DataFrame) -> DataFrame:
+    """Events as received, each counted as one delivery."""
+    return events.select(*EVENT_COLUMNS, F.lit(1).cast("long").alias("deliveries"), F.col("created_at").alias("last_received_at"))
+
+
+def unique_events(deliveries: DataFrame) -> DataFrame:
+    """One row per event id, whatever its case: the event as first received, its deliveries and the last of them.
+
+    Among rows received at the same time the smallest counts, column by column.
+    """
+    row = F.struct(F.col("created_at").alias("received"), *EVENT_COLUMNS)
+    return deliveries.groupBy(F.lower("event_id").alias("_id")).agg(
+        F.min(row).alias("_first"), F.sum("deliveries").alias("deliveries"), F.max("last_received_at").alias("last_received_at")
+    ).select(*[F.col(f"_first.{c}").alias(c) for c in EVENT_COLUMNS], "deliveries", "last_received_at")

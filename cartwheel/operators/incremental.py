@@ -91,6 +91,41 @@ def scd2_history(changes: DataFrame, key: str, updated_at: str, attrs: Sequence[
     )
 
 
+def history_as_changes(history: DataFrame, key: str, updated_at: str, attrs: Sequence[str]) -> DataFrame:
+    """The changes that a type-2 history was built from, one for each version."""
+    return history.select(key, *attrs, F.col("valid_from").alias(updated_at))
+
+
+def renewed_history(
+    history: DataFrame, changes: DataFrame, key: str, updated_at: str, attrs: Sequence[str]
+) -> DataFrame:
+    """The whole new history of the keys in ``changes``; keys without changes are neither read again nor returned.
+
+    Late changes take their place between stored versions. A change that is stored already alters nothing, so the
+    history is the same whether a feed is loaded at once, in parts, or in part twice.
+    """
+    new = changes.filter(F.col(updated_at).isNotNull()).select(key, *attrs, updated_at)
+    stored = history_as_changes(history, key, updated_at, attrs).join(new.select(key).distinct(), key, "left_semi")
+    return scd2_history(stored.unionByName(new), key, updated_at, attrs)
+
+
+def join_in_force(facts: DataFrame, history: DataFrame, key: str, day: str, attrs: Sequence[str]) -> DataFrame:
+    """``facts`` with the ``attrs`` of the version that was in force at the end of their ``day``; null without one.
+
+    Facts are neither dropped nor multiplied. Versions are looked up once for each key and day, so a window over a key
+    holds at most two rows a day however many facts or changes it has; facts meet the result in a plain join, whose hot
+    keys adaptive execution can split.
+    """
+    version = F.struct("valid_from", *[F.col(a).alias(f"_{k}") for k, a in enumerate(attrs)])
+    changes = history.groupBy(key, F.to_date("valid_from").alias(day)).agg(F.max(version).alias("_version"))
+    asked = facts.filter(F.col(day).isNotNull()).select(key, day).distinct()
+    timeline = changes.join(asked, [key, day], "full")
+    so_far = Window.partitionBy(key).orderBy(day)
+    known = timeline.select(key, day, F.last("_version", ignorenulls=True).over(so_far).alias("_version"))
+    joined = facts.join(known, [key, day], "left")
+    return joined.select(*[facts[c] for c in facts.columns], *[F.col(f"_version._{k}").alias(a) for k, a in enumerate(attrs)])
+
+
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     """Last days of the months from ``first``'s month to ``last``'s month."""
     out = []

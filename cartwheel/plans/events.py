@@ -155,3 +155,27 @@ def all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly metrics of every hour holding a valid event, whatever its date."""
     return em.hourly_aggregates(EventData(spark, tables_dir).valid)
 
+
+
+def rolling_active_users(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 5, 1), last: dt.date = dt.date(2025, 5, 31)
+) -> DataFrame:
+    """Daily, weekly and monthly active users and new users for each day of a range."""
+    return em.rolling_active_users(EventData(spark, tables_dir).valid, first, last)
+
+
+#: Where the received events are cut into loads.
+LOAD_STARTS = [dt.datetime(2025, 5, day, tzinfo=dt.timezone.utc) for day in (11, 21)]
+
+
+def deduplicated_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid events, each stored once however often it was copied, retried or redelivered.
+
+    Events are loaded in the order of their receipt. The last load is run twice, as after a failure, which changes nothing.
+    """
+    received = ev.as_deliveries(EventData(spark, tables_dir).valid)
+    table = store.CombiningTable(spark, fresh_dir(spark, "unique_events"), ev.unique_events)
+    number = sum((F.col("created_at") >= F.lit(start)).cast("int") for start in LOAD_STARTS)
+    for load in (*range(len(LOAD_STARTS) + 1), len(LOAD_STARTS)):
+        table.load(received.filter(number == load), load)
+    return table.read()

@@ -51,15 +51,24 @@ def load_daily_revenue(table: store.VersionedTable, fct: DataFrame, lookback_day
     return store.upsert(table, delta, ["date_day"], on_schema_change="fail")
 
 
-def fact_and_loaded_revenue(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The order fact, and daily revenue loaded from it in two increments."""
+def loaded_daily_revenue(
+    spark: SparkSession, tables_dir: str, lookback_days: int = 0
+) -> tuple[store.VersionedTable, DataFrame]:
+    """Daily revenue loaded in two increments, and the order fact that it was loaded from."""
     base = fresh_dir(spark, "daily_revenue_incremental")
     fct = materialized_fct(Warehouse(spark, tables_dir), base)
     table = store.VersionedTable(spark, f"{base}/daily_revenue")
     cut = first_late_order(fct)
     first = fct if cut is None else fct.filter(F.col("order_id") < cut)
     load_daily_revenue(table, first, lookback_days)
-    return fct, load_daily_revenue(table, fct, lookback_days)
+    load_daily_revenue(table, fct, lookback_days)
+    return table, fct
+
+
+def fact_and_loaded_revenue(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The order fact, and daily revenue loaded from it in two increments."""
+    table, fct = loaded_daily_revenue(spark, tables_dir, lookback_days)
+    return fct, table.read()
 
 
 def daily_revenue_incremental(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> DataFrame:
@@ -192,6 +201,58 @@ def customer_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.write_table(history.select(*cols), f"{fresh_dir(spark, 'customer_history')}/history")
 
 
+HISTORY_COLUMNS = [
+    "customer_id", "first_name", "last_name", "email", "country", "customer_segment", "valid_from", "valid_to", "is_current"
+]
+
+
+def load_customer_history(table: store.VersionedTable, changes: DataFrame) -> DataFrame:
+    """Merge a part of the change feed into the stored history; customers without changes keep their versions."""
+    stored = table.read()
+    args = changes, "customer_id", "updated_at", CUSTOMER_ATTRS
+    renewed = inc.scd2_history(*args) if stored is None else inc.renewed_history(stored, *args)
+    return store.upsert(table, renewed.select(*HISTORY_COLUMNS), ["customer_id"])
+
+
+def orders_with_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with the customer segment and country in force on the order date, written as a table.
+
+    Later changes of a customer don't rewrite past revenue. The history is loaded in two parts, as a feed arrives.
+    """
+    use_utc(spark)
+    base = fresh_dir(spark, "orders_with_customer_history")
+    changes = read_table(spark, tables_dir, "customer_updates")
+    history, recent = store.VersionedTable(spark, f"{base}/history"), F.col("updated_at") >= F.lit(SECOND_CHANGE_LOAD_FROM)
+    load_customer_history(history, changes.filter(~recent))
+    versions = load_customer_history(history, changes.filter(recent)).select(
+        "customer_id",
+        "valid_from",
+        "is_current",
+        F.lower(F.trim("customer_segment")).alias("customer_segment"),
+        F.upper(F.trim("country")).alias("country_code"),
+    )
+    orders = Warehouse(spark, tables_dir).stg_orders.select(
+        "order_id", "customer_id", "order_date", "order_status", "payment_method", "order_total", "is_completed"
+    )
+    attrs = ["customer_segment", "country_code", "valid_from", "is_current"]
+    return store.write_table(inc.join_in_force(orders, versions, "customer_id", "order_date", attrs), f"{base}/orders")
+
+
+def repair_daily_revenue(table: store.VersionedTable, fct: DataFrame) -> DataFrame:
+    """Replace the days of the loaded table that differ from a full recomputation, and mark them as ``repaired``."""
+    wanted = metrics.daily_revenue(fct).select(*metrics.DAILY_REVENUE_COLUMNS)
+    stale, _ = table.stage(store.rows_out_of_date(table.read(), wanted))
+    days = stale.select("date_day", F.lit(True).alias("repaired"))
+    repaired = store.upsert(table, stale, ["date_day"]).join(days, "date_day", "left")
+    return repaired.withColumn("repaired", F.coalesce("repaired", F.lit(False)))
+
+
+def daily_revenue_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incrementally loaded daily revenue after the days that late orders changed were replaced."""
+    table, fct = loaded_daily_revenue(spark, tables_dir)
+    return repair_daily_revenue(table, fct)
+
+
 HIGH_WATER_DEMO_TARGET_END = dt.date(2025, 4, 30)
 
 

@@ -14,12 +14,15 @@ folder, and readers pick the newest committed one:
 * ``ChangeLog`` is a keyed sink for streams: each micro-batch attempt is
   written under its batch id, and the current table is the latest row per key
   (a replayed batch holds the same rows, so it changes nothing).
+* ``CombiningTable`` is a keyed table whose rows add up instead of replacing
+  each other, whatever the order and size of its loads.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -284,3 +287,49 @@ class ChangeLog:
         cols = [c for c in log.columns if c != "batch"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
         return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+class CombiningTable:
+    """A keyed table in which rows of the same key are combined, not replaced.
+
+    ``combine`` takes rows of the table's schema and returns one for each key. Its rule must not depend on the order or
+    the grouping of rows (least, greatest, sum), so any cut of the input into loads gives the same table. Loads are
+    numbered upwards and run one after another. One that finished is skipped when it is run again, so nothing is
+    counted twice. ``fold`` merges the finished loads; later reads take their sum and only the loads after it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.combine = combine
+
+    def _latest(self, part: str) -> tuple[int, str]:
+        """Number and folder of the latest finished write of ``loads`` or ``folded``; -1 before the first."""
+        folders = _finished_attempts(self.spark, f"{self.path}/{part}")
+        return max(((int(re.search(r"/batch=(\d+)/", f).group(1)), f) for f in folders), default=(-1, ""))
+
+    def load(self, rows: DataFrame, number: int) -> int:
+        """Add the rows of load ``number`` unless it finished before; returns the keys written."""
+        if number <= self._latest("folded")[0]:
+            return 0
+        return write_batch_once(self.combine(rows), f"{self.path}/loads", number)
+
+    def read(self) -> DataFrame | None:
+        """One row per key over all finished loads; None before the first."""
+        loads = read_batches(self.spark, f"{self.path}/loads")
+        if loads is None:
+            return None
+        last, folder = self._latest("folded")
+        rows = loads.filter(F.col("batch") > last).drop("batch")
+        return self.combine(rows.unionByName(self.spark.read.parquet(folder)) if folder else rows)
+
+    def fold(self) -> None:
+        """Merge all finished loads."""
+        last = self._latest("loads")[0]
+        if last > self._latest("folded")[0]:
+            write_batch_once(self.read(), f"{self.path}/folded", last)
+
+
+def rows_out_of_date(current: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` that ``current`` lacks or holds with another value; two nulls are equal."""
+    return wanted.select(*current.columns).subtract(current)
