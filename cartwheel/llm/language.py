@@ -3,8 +3,10 @@
 A word that the model knows adds its log frequency in each language. An unseen
 word is scored by the longest character n-grams of it that the model knows
 (from four characters down to one), averaged, so that it weighs as one word.
-Texts that are null or hold no letter are ``und``, with score 0, and so are texts
-of which most letters belong to scripts that no language of the model is written in.
+Texts that are null or hold no letter are ``und``, with score 0. Any other text gets
+the likeliest language that was learned, but is not recognised if most of its letters
+belong to scripts that no language of the model is written in. A model that has
+learned no language calls every text ``und`` and rejects none.
 """
 
 from __future__ import annotations
@@ -159,19 +161,19 @@ class LanguageModel:
             starts, ends = starts[found == 0], ends[found == 0]
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its posterior probability, and whether the text is in a script of the model."""
         if not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, True
         total, letters, readable = np.zeros(len(self.languages)), 0, 0
         for codes in _blocks(text) if isinstance(text, str) else ():
             total += self._block_scores(codes)
             letters += np.count_nonzero(_letters()[codes])
             readable += np.count_nonzero(self._readable[codes])
-        if not letters or 2 * readable < letters:
-            return UNDETERMINED, 0.0
+        if not letters:
+            return UNDETERMINED, 0.0, False
         odds = np.exp(total - total.max())
-        return self.languages[int(odds.argmax())], float(odds.max() / odds.sum())
+        return self.languages[int(odds.argmax())], float(odds.max() / odds.sum()), bool(2 * readable >= letters)
 
 
 def text_counts(text: str) -> pd.DataFrame:
@@ -240,16 +242,16 @@ def fit_language_model(
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` for each text."""
+    """A struct of ``lang``, ``score`` and ``recognised`` for each text."""
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, recognised boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score", "recognised"])
 
     return predict(text)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """The documents whose text has a recognisable language, with all their columns."""
-    return docs.where(predicted_language(model, F.col(text_column))["lang"] != UNDETERMINED)
+    return docs.where(predicted_language(model, F.col(text_column))["recognised"])

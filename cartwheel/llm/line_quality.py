@@ -8,7 +8,8 @@ good documents from bad ones best.
 
 Training needs labels of documents only, which their lines inherit.
 
-Null, empty and blank texts have no lines and quality 0.
+Null, empty and blank texts have no lines and quality 0. A model that has seen
+no labelled text gives every other text 0.5.
 """
 
 from __future__ import annotations
@@ -86,6 +87,8 @@ class QualityModel:
 
 def train(documents: list[tuple[np.ndarray, np.ndarray, int]]) -> QualityModel:
     """Learn from the line features, line lengths and label of each document."""
+    if not documents:
+        return QualityModel(BinaryTreeModel(np.zeros(line_features("")[0].shape[1]), np.zeros((2, 2))))
     chains = [
         (part := features[at : at + TRAINING_LINES], list(range(-1, len(part) - 1)), np.full(len(part), label))
         for features, _, label in documents

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 #: Partly filled sequences that a task keeps open.
@@ -36,13 +38,33 @@ SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The same tokenizer in a slower form, for texts with a run of blanks of at least this length, which the faster can't read.
+SLOW_VOCABULARY, LONG_BLANK = "byte_bpe_50k.json", 100_000
+
+
+def has_long_blank(text: str) -> bool:
+    return len(text) >= LONG_BLANK and any(m.end() - m.start() >= LONG_BLANK for m in re.finditer(r"\s+", text))
+
+
+@lru_cache(maxsize=2)
+def slow_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> Callable[[str], list[int]]:
     """Gives the token ids of a text."""
+    slow = os.path.join(os.path.dirname(path), SLOW_VOCABULARY)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-    return lambda text: encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if has_long_blank(text):
+            return slow_tokenizer(slow).encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
+
+    return encode
 
 
 class OpenSequences:

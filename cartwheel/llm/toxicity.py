@@ -5,7 +5,8 @@ learning rate, and the L1 penalty leaves most weights at exactly zero, so the
 model that every task receives is a short list of (feature, weight).
 
 Nulls and empty texts have no features and score the model's base rate. A
-feature counts once per text, however often it is repeated.
+feature counts once per text, however often it is repeated. A model that has
+seen no labelled text takes every text for harmless.
 """
 
 from __future__ import annotations
@@ -76,6 +77,8 @@ def train(
     l2: float = 0.1,
 ) -> ToxicityModel:
     """FTRL-proximal over (distinct feature slots, label 0 or 1), in the given order."""
+    if not examples:
+        return ToxicityModel(np.zeros(0, int), np.zeros(0, np.float32), -np.inf)
     z = np.zeros((1 << FEATURE_BITS) + 1)
     squares = np.zeros_like(z)
     bias = len(z) - 1  # not penalised by l1

@@ -52,6 +52,14 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert sequence.length.sum() <= 64
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "a", "a" + "\n" * 700_000 + " <|endoftext|>b"], ids=["spaces", "lines"])
+def test_long_runs_of_blanks_are_encoded(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = packing.tokenizer(os.path.join(folder, packing.VOCABULARY))
+    assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_an_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

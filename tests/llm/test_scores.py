@@ -47,18 +47,20 @@ def test_language_backs_off_from_words_to_characters(spark):
     assert model.predict("Ziemliches Morgenwetter")[0] == "de"  # unseen words
     assert model.predict("weatherings strangely")[0] == "en"
     for empty in (None, "", "123 !!"):
-        assert model.predict(empty) == ("und", 0.0)
+        assert model.predict(empty) == ("und", 0.0, False)
     assert {r.doc_id for r in language.drop_unidentified(docs, model).collect()} == {*range(40), 91}
 
 
-def test_texts_in_an_unlearned_script_have_no_language(spark):
+def test_texts_in_an_unlearned_script_are_not_recognised(spark):
     rows = [(i, "the weather was rather strange this morning", "en") for i in range(40)]
     rows[7] = (7, "the weather in αβγ was strange " + "this morning " * 20, "en")
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_language_model(docs)
     greek, chinese = "ο καιρός ήταν μάλλον περίεργος σήμερα αβγ", "今天早上天气有点奇怪 the"
-    assert model.predict(greek) == model.predict(chinese) == ("und", 0.0)
-    assert model.predict("the strange καιρός this morning")[0] == "en"
+    for text in (greek, chinese):
+        language_found, _, recognised = model.predict(text)
+        assert (language_found, recognised) == ("en", False)
+    assert model.predict("the strange καιρός this morning")[::2] == ("en", True)
     more = docs.union(spark.createDataFrame([(50, greek, None), (51, chinese, None)], docs.schema))
     assert {r.doc_id for r in language.drop_unidentified(more, model).collect()} == set(range(40))
 
@@ -190,6 +192,22 @@ def test_limits_follow_what_is_usual_in_a_source(spark):
     assert all(found[i].kept for i in range(600))
 
 
+def test_without_labels_nothing_is_rejected(spark):
+    docs = spark.createDataFrame([(1, "one line\nand another"), (2, ""), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None, None), (9, 1, 1)], "doc_id long, quality int, toxic int")
+    harmless = toxicity.fit_toxicity_model(docs, labels)
+    assert toxicity.drop_toxic(docs, harmless).count() == 3
+    neutral = line_quality.fit_quality_model(docs, labels)
+    assert [neutral.score(r.text) for r in docs.orderBy("doc_id").collect()] == [0.5, 0.0, 0.0]
+
+
+def test_without_a_known_language_nothing_is_rejected(spark):
+    docs = spark.createDataFrame([(1, "one line", None), (2, None, "en")], "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    assert model.predict("one line") == ("und", 0.0, True)
+    assert language.drop_unidentified(docs, model).count() == 2
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     model = main_text.train()
     html = (
