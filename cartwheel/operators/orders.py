@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.keys import surrogate_key
+from cartwheel.operators.incremental import latest_per_key
 
 PRODUCT_COLUMNS = ["product_name", "category", "price_category", "unit_price", "cost_per_unit"]
 
@@ -100,3 +101,26 @@ def fct_orders(orders: DataFrame, customers: DataFrame, item_totals: DataFrame)
         "is_cancelled",
         "is_returned",
     )
+
+
+PRODUCT_ORDER = ["unit_price", "cost_per_unit", "product_name", "category", "supplier"]
+
+
+def product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month and product: completed orders, units, revenue, cost and profit, and the rank by revenue in its category.
+
+    Repeated lines count once. A product listed more than once has the greatest of its rows. Amounts follow from a
+    product's units, so lines are summed before they meet prices; products without a category are ranked together.
+    """
+    placed = orders.filter("is_completed").groupBy("order_id").agg(F.trunc(F.min("order_date"), "month").alias("order_month"))
+    per_order = lines.distinct().groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
+    sold = per_order.join(placed, "order_id").groupBy("order_month", "product_id").agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")
+    )
+    units, price, cost = F.col("units"), F.col("unit_price"), F.col("cost_per_unit")
+    amounts = {"revenue": units * price, "cost": units * cost, "profit": units * (price - cost)}
+    among = Window.partitionBy("order_month", "category").orderBy(F.desc("revenue"))
+    return sold.join(latest_per_key(products, ["product_id"], PRODUCT_ORDER, []), "product_id").select(
+        "order_month", "product_id", "product_name", "category", "orders", "units",
+        *[F.coalesce(amount, F.lit(0)).alias(name) for name, amount in amounts.items()],
+    ).withColumn("category_rank", F.rank().over(among).cast("long"))

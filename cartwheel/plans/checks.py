@@ -13,7 +13,7 @@ from cartwheel.operators import events as ev
 from cartwheel.operators import quality as q
 from cartwheel.operators.staging import CUSTOMER_SEGMENTS, ORDER_STATUSES
 from cartwheel.plans.events import DEFAULT_CHECK_TIME, EventData, all_hours
-from cartwheel.plans.warehouse import Warehouse, WrittenWarehouse
+from cartwheel.plans.warehouse import COSTLY_MODELS, Warehouse, WrittenWarehouse
 from cartwheel.session import fresh_dir, use_utc
 from cartwheel.sources.tables import read_stored_table, read_table
 
@@ -431,7 +431,8 @@ def intermediate_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marts_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column tests of the dimension, fact and metric tables."""
-    return _suite(marts_suite_checks(WrittenWarehouse(spark, tables_dir, fresh_dir(spark, "marts_suite"))))
+    w = WrittenWarehouse(spark, tables_dir, fresh_dir(spark, "marts_suite"), only=COSTLY_MODELS)
+    return _suite(marts_suite_checks(w))
 
 
 def raw_events_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,18 +51,22 @@ def load_daily_revenue(table: store.VersionedTable, fct: DataFrame, lookback_day
     return store.upsert(table, delta, ["date_day"], on_schema_change="fail")
 
 
+def load_in_increments(fct: DataFrame, folder: str, lookback_days: int = 0) -> store.VersionedTable:
+    """Daily revenue from the orders before the first order of May 2025, and then from all."""
+    table = store.VersionedTable(fct.sparkSession, f"{folder}/daily_revenue")
+    cut = first_late_order(fct)
+    load_daily_revenue(table, fct if cut is None else fct.filter(F.col("order_id") < cut), lookback_days)
+    load_daily_revenue(table, fct, lookback_days)
+    return table
+
+
 def loaded_daily_revenue(
     spark: SparkSession, tables_dir: str, lookback_days: int = 0
 ) -> tuple[store.VersionedTable, DataFrame]:
     """Daily revenue loaded in two increments, and the order fact that it was loaded from."""
     base = fresh_dir(spark, "daily_revenue_incremental")
     fct = materialized_fct(Warehouse(spark, tables_dir), base)
-    table = store.VersionedTable(spark, f"{base}/daily_revenue")
-    cut = first_late_order(fct)
-    first = fct if cut is None else fct.filter(F.col("order_id") < cut)
-    load_daily_revenue(table, first, lookback_days)
-    load_daily_revenue(table, fct, lookback_days)
-    return table, fct
+    return load_in_increments(fct, base, lookback_days), fct
 
 
 def fact_and_loaded_revenue(spark: SparkSession, tables_dir: str, lookback_days: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -281,5 +285,9 @@ def reconcile(expected: DataFrame, expected_col: str, actual: DataFrame, actual_
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed fact revenue against the incrementally maintained daily revenue, within 5%."""
-    fct, daily = fact_and_loaded_revenue(spark, tables_dir)
+    return reconcile_revenue(*fact_and_loaded_revenue(spark, tables_dir))
+
+
+def reconcile_revenue(fct: DataFrame, daily: DataFrame) -> DataFrame:
+    """Completed revenue of the order fact against that of a daily table."""
     return reconcile(fct.filter(F.col("is_completed")), "order_total", daily, "total_revenue", "daily_revenue.reconcile")

@@ -92,23 +92,34 @@ class Warehouse:
         return self._keep("daily_revenue", metrics.daily_revenue(self.fct_orders))
 
 
+#: Models that cost joins and aggregations and that others read more than once.
+COSTLY_MODELS = frozenset({"dim_customers", "fct_orders"})
+
+
 class WrittenWarehouse(Warehouse):
     """The same models, each written once (on first use) under ``folder`` and read back.
 
     Jobs that read the models many times (check suites, stored failures, the
     nightly build) use this so every model is computed once instead of once per
-    reader. ``rows`` has the row count of each model written so far.
+    reader. ``rows`` has the row count of each model written so far. With
+    ``only``, other models stay queries: staging models are filters over one
+    scan, so writing them would copy the raw tables for nothing.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, folder: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, folder: str, as_of: dt.date = DEFAULT_AS_OF, only: frozenset[str] | None = None
+    ):
         super().__init__(spark, tables_dir, as_of)
         self.folder = folder.rstrip("/")
+        self.only = only
         self.rows: dict[str, int] = {}
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
     def _keep(self, name: str, model: DataFrame) -> DataFrame:
+        if self.only is not None and name not in self.only:
+            return model
         version, self.rows[name] = self.table(name).commit(model)
         return self.table(name).read(version)
 
@@ -186,6 +197,13 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keyed_table(spark, "daily_revenue", Warehouse(spark, tables_dir).daily_revenue, ["date_day"])
 
 
+def product_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders, units, revenue, cost and profit per product, ranked within its category, written as a table."""
+    w = Warehouse(spark, tables_dir)
+    mart = orders.product_sales(w.raw("order_lines"), w.stg_orders, w.stg_products)
+    return write_table(mart, f"{fresh_dir(spark, 'product_sales_mart')}/product_sales_mart")
+
+
 def customer_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, lifetime value and orders per value segment and churn status."""
     return cust.segment_summary(Warehouse(spark, tables_dir).int_customer_orders)
