@@ -172,13 +172,13 @@ def run_nightly_build(spark: SparkSession, tables_dir: str, warehouse_dir: str,
                       as_of: dt.date = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID,
                       stop_before: str | None = None, resume: bool = False,
                       stop_when_stale: bool = False) -> NightlyBuild:
-    """One nightly run; with ``resume`` the models this run id already finished are reused.
+    """One nightly run; with ``resume`` the models this run id already finished are reused, and its lock if it was killed.
 
     Orders that are not fresh are logged as a warning, or with
     ``stop_when_stale`` end the run (``BuildStopped``) before its first model.
     """
     build = NightlyBuild(spark, tables_dir, warehouse_dir, run_log, as_of, run_id)
-    with RunLock(spark, f"{build.dir}/_build.lock"):
+    with RunLock(spark, f"{build.dir}/_build.lock", run_id, take_over=resume):
         build.freshness = build.check_source_freshness().first()
         if not build.freshness.passed:
             stale = f"orders are stale: the newest is of {build.freshness.newest}, the build of {as_of}"

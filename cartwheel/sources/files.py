@@ -25,17 +25,22 @@ class RunLock:
     Every run leaves a file of its own in the folder and then looks for others.
     That needs no atomic operation, so it holds on object stores too: of two runs
     that start at the same moment, at most one goes on, and both may give way. A
-    run that was killed leaves its file behind, which the error names.
+    run that was killed leaves its file behind, which the error names. With
+    ``take_over`` a run called ``name`` goes on where an earlier one of that name
+    was killed, and writes its file anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None, take_over: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.own = f"{self.folder}/{uuid.uuid4().hex}"
+        self.own = f"{self.folder}/{name or uuid.uuid4().hex}"
+        self.take_over = take_over
 
     def __enter__(self) -> RunLock:
         located, system = _located(self.spark, self.own)
-        system.create(located, False).close()
+        if not self.take_over and system.exists(located):
+            raise RuntimeError(f"another run holds {self.own}")
+        system.create(located, self.take_over).close()
         others = [f for f in matching(self.spark, f"{self.folder}/*") if not f.endswith(located.getName())]
         if others:
             self._release()

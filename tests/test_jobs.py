@@ -42,6 +42,18 @@ def test_second_nightly_build_changes_no_table(spark, sf001, tmp_path):
     assert audit.filter(F.col("status") == "success").count() == 18
 
 
+def test_a_resumed_run_takes_over_its_own_lock(spark, tmp_path):
+    folder = f"file://{tmp_path}/wh/_build.lock"
+    build.RunLock(spark, folder, "run-1").__enter__()  # never released, as if the run had been killed
+    for other in (build.RunLock(spark, folder, "run-1"), build.RunLock(spark, folder, "run-2", take_over=True)):
+        with pytest.raises(RuntimeError, match="another run holds .*run-1"):
+            other.__enter__()
+    with build.RunLock(spark, folder, "run-1", take_over=True):
+        pass
+    with build.RunLock(spark, folder, "run-2"):
+        pass
+
+
 def test_build_lock_allows_one_run(spark, tmp_path):
     folder = f"file://{tmp_path}/wh/_build.lock"
     with build.RunLock(spark, folder):
