@@ -1,9 +1,14 @@
 """Web pages written to train the recognition of main text.
 
 ``main="1"`` marks an element whose content is the page's article, ``main="0"``
-one inside it that isn't. Digits stand for that many words of text.
+one inside it that isn't. Digits stand for that many words of text. Some pages
+are written out; ``written_pages`` makes many more layouts from lists of the
+names and shapes that parts of pages have.
 """
 
+import random
+import re
+
 PAGES = """
 <body><nav><ul><li><a>2</a><li><a>1</a><li><a>1</a></ul></nav><article main="1"><h1>9</h1><p>60<p>8<p>1<p>45</article>
 <footer>9</footer></body>
@@ -65,3 +70,82 @@ class="comments"><h2>2</h2><div class="comment"><p>30</p></div><div class="comme
 
 <p main="1">3</p><p main="1">50</p>
 """.strip().split("\n\n")
+
+#: What sites call the parts of a page that aren't its article, by the part's purpose.
+PARTS = {
+    "menu": "menu nav navbar navigation topbar breadcrumb breadcrumbs toolbar header masthead pagination toc skip-link",
+    "notice": "notice alert warning banner cookie-banner cookie-consent gdpr privacy-notice announcement message popup modal "
+    "overlay toast paywall disclaimer info-box",
+    "advert": "ad ads advert adverts advertisement advertising ad-slot ad-container adsbygoogle sponsor sponsored "
+    "sponsored-content promo promotion promoted banner-ad affiliate commercial",
+    "comments": "comments comment-list comment-section reader-comments user-comments disqus_thread discussion replies respond "
+    "reactions responses feedback reviews fb-comments guestbook",
+    "side": "sidebar side-column widget widgets related related-posts related-articles recommended recommendations "
+    "more-stories popular trending most-read read-next author-bio tag-cloud archive",
+    "share": "share share-buttons social social-links sharing follow-us post-tags tags post-meta",
+    "form": "search search-form login signup sign-up subscribe subscription newsletter contact-form poll",
+    "footer": "footer site-footer page-footer bottom copyright legal imprint colophon credits",
+}
+#: What they call the article and its sections, and elements that only hold others.
+ARTICLES = (
+    "article article-body article-content post post-content post-body entry entry-content story story-body content "
+    "main-content page-content text body-text blog-post news-text rich-text prose markdown"
+).split()
+SECTIONS = "section chapter paragraph lead intro summary block quote figure gallery table-wrapper list part text".split()
+HOLDERS = "page wrapper container site row column col inner outer layout grid wrap center root app".split()
+#: What stands in each part. ``{n}`` is its name, as a class or an id.
+SHAPES = {
+    "menu": ["<div {n}><a>1</a><a>2</a><a>1</a></div>", "<ul {n}><li><a>1</a><li><a>2</a></ul>", "<nav {n}><a>2</a></nav>"],
+    "notice": ["<div {n}>12</div>", "<div {n}><p>25</p><button>1</button></div>", "<section {n}><h3>3</h3><p>18</p></section>",
+               "<p {n}>14</p>"],
+    "advert": ["<div {n}>9</div>", "<div {n}><p>14</p></div>", "<aside {n}><a>6</a></aside>", "<section {n}><h4>4</h4><p>20</p>"
+               "<a>2</a></section>", "<p {n}>11</p>"],
+    "comments": ["<div {n}><h3>2</h3><div><p>30</p></div><div><p>45</p></div></div>", "<section {n}><p>40</p><p>9</p></section>",
+                 "<ol {n}><li><p>25</p><li><p>50</p></ol>", "<div {n}>35</div>"],
+    "side": ["<div {n}><h3>2</h3><ul><li><a>5</a><li><a>7</a></ul></div>", "<aside {n}><p>22</p></aside>",
+             "<div {n}><h4>2</h4><p>25</p></div>", "<div {n}>10</div>"],
+    "share": ["<div {n}><a>1</a><a>1</a><a>1</a></div>", "<ul {n}><li>1<li>1</ul>", "<div {n}>5</div>"],
+    "form": ["<form {n}><label>2</label><p>9</p></form>", "<div {n}><h3>3</h3><p>12</p><form><label>1</label></form></div>",
+             "<div {n}>9</div>"],
+    "footer": ["<div {n}><p>14</p></div>", "<footer {n}>8</footer>", "<div {n}>9</div>"],
+}
+BODIES = [
+    "<h1>8</h1><p>60</p>{i}<p>3</p><p>45</p>", "<h1>6</h1><p>1</p>{i}<p>70</p><ul><li>12<li>4</ul><p>30</p>",
+    "<header><h1>7</h1></header><div {s}><p>50</p><p>5</p></div>{i}<div {s}><h2>3</h2><p>65</p></div>",
+    "<h2>7</h2><p>40</p><blockquote>25</blockquote>{i}<table><tr><td>2<td>3</table><p>9</p>", "<p>80</p>{i}<p>2</p><p>35</p>",
+    "<h1>5</h1><p>12</p>{i}<p>8</p>", "<div {s}>55</div>{i}<div {s}>4</div><div {s}>30</div>",
+]
+
+
+def written_pages(number: int, seed: int = 1, parts: dict[str, list[str]] | None = None) -> list[str]:
+    """Pages with parts of every purpose around an article and within it, under names and in shapes drawn from the lists."""
+    draw = random.Random(seed)
+    parts = parts or {purpose: names.split() for purpose, names in PARTS.items()}
+
+    def name(names: list[str]) -> str:
+        chosen = draw.choice(names)
+        if draw.random() < 0.2:
+            chosen += f" {draw.choice(HOLDERS)}"
+        return f'{draw.choice(["class", "class", "id"])}="{chosen}"'
+
+    def part(purpose: str, extra: str = "") -> str:
+        return draw.choice(SHAPES[purpose]).replace("{n}", f"{name(parts[purpose])}{extra}")
+
+    def some(purposes: str, share: float, extra: str = "") -> str:
+        return "".join(part(purpose, extra) for purpose in purposes.split() if draw.random() < share)
+
+    pages = []
+    for _ in range(number):
+        inner = some("notice advert share form comments side", 0.2, ' main="0"')
+        body = draw.choice(BODIES).replace("{i}", inner)
+        while "{s}" in body:
+            body = body.replace("{s}", name(SECTIONS) if draw.random() < 0.5 else "", 1)
+        tag = draw.choice(["article", "article", "main", "div", "div", "section"])
+        named = name(ARTICLES) if tag != "article" or draw.random() < 0.4 else ""
+        article = f'<{tag} {named} main="1">{body}</{tag}>'
+        page = some("menu notice advert form", 0.5) + article + some("share advert comments side form notice footer", 0.5)
+        if draw.random() < 0.5:
+            page = f"<div {name(HOLDERS)}>{page}</div>"
+        page = re.sub(r"(?<=>)\d+", lambda words: str(max(1, round(int(words[0]) * draw.choice((0.3, 0.6, 1, 1.5))))), page)
+        pages.append(f"<body>{page}</body>")
+    return pages

@@ -14,7 +14,7 @@ never closed, never opened or wrongly nested is read as browsers mostly do.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,21 +25,21 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import binary_tree
 from cartwheel.llm.binary_tree import BinaryTreeModel
-from cartwheel.llm.labelled_pages import PAGES
+from cartwheel.llm.labelled_pages import PAGES, written_pages
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""",
-    re.DOTALL,
-)
+_TAG = r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(%s)(>|\Z)"""
+#: A quoted value may hold the sign that ends a tag.
+_MARKUP = re.compile(_TAG % r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+""", re.DOTALL)
+#: For pages in which reading by quotes finds a tag without an end.
+_PLAIN_MARKUP = re.compile(_TAG % "[^>]*+", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|main)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 #: Elements that stand within a line of text and are part of its block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that by their purpose stand beside the main text.
-ASIDES = frozenset("aside footer form nav".split())
+#: Elements whose tag tells what they are for.
+TELLING = frozenset("article aside footer form header main nav".split())
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
@@ -78,38 +78,64 @@ class Page:
         return len(self.tags) - 1
 
 
+class _OpenElements:
+    """The open elements from the outermost to the innermost, found by tag without a search."""
+
+    def __init__(self, page: Page) -> None:
+        self.page = page
+        self.elements = [page.open("#page", -1, "")]
+        self.depths: dict[str, list[int]] = {}
+
+    def push(self, element: int) -> None:
+        self.depths.setdefault(self.page.tags[element], []).append(len(self.elements))
+        self.elements.append(element)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags, 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def close(self, depth: int) -> None:
+        """End the element at this depth and all within it."""
+        while len(self.elements) > depth:
+            self.depths[self.page.tags[self.elements.pop()]].pop()
+
+
 def parse(html: str | None) -> Page:
-    """The tree of block elements of a page."""
+    """The tree of block elements of a page, in time proportional to its length."""
     html = html if isinstance(html, str) else ""
     page = Page()
-    stack = [page.open("#page", -1, "")]
+    opened = _OpenElements(page)
     run: list[str] = []
     in_link = False
 
     def add(text: str) -> None:
         if text:
-            if len(stack) == 1 and not text.isspace():
-                stack.append(page.open("p", 0, ""))  # text outside all elements is a paragraph
+            if len(opened.elements) == 1 and not text.isspace():
+                opened.push(page.open("p", 0, ""))  # text outside all elements is a paragraph
             run.append(text)
             size = len(text) - text.count(" ")
-            page.own[stack[-1]] += size
-            page.linked[stack[-1]] += size * in_link
+            page.own[opened.elements[-1]] += size
+            page.linked[opened.elements[-1]] += size * in_link
 
     def end_run() -> None:
         if run:
             text = " ".join(unescape("".join(run)).split())
             if text:
-                page.texts.append((stack[-1], text))
+                page.texts.append((opened.elements[-1], text))
             run.clear()
 
-    at = 0
-    while found := _MARKUP.search(html, at):
+    at, markup = 0, _MARKUP
+    while found := markup.search(html, at):
+        if found[2] and not found[4]:
+            if markup is _PLAIN_MARKUP:
+                break  # no tag ends from here on: the rest is text
+            markup = _PLAIN_MARKUP
+            continue
         add(html[at : found.start()])
         at = found.end()
-        tag = (found[2] or found[5] or "").lower()
-        if not tag:
+        if not found[2]:
             continue
-        closing, attributes = found[1] or found[4], found[3] or found[6] or ""
+        closing, tag, attributes = found[1], found[2].lower(), found[3]
         if tag in INLINE:
             in_link = (tag == "a" and not closing) if tag == "a" else in_link
             if tag == "br":
@@ -119,47 +145,50 @@ def parse(html: str | None) -> Page:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
         elif closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if page.tags[stack[k]] == tag), None)
             end_run()
-            if depth:
-                del stack[depth:]
+            if depth := opened.innermost([tag]):
+                opened.close(depth)
             in_link = False
         else:
             end_run()
             in_link = False
-            if page.tags[stack[-1]] == "p":
-                stack.pop()  # no block stands inside a paragraph
+            if page.tags[opened.elements[-1]] == "p":
+                opened.close(len(opened.elements) - 1)  # no block stands inside a paragraph
             if tag in SIBLINGS:
-                for k in range(len(stack) - 1, 0, -1):
-                    if page.tags[stack[k]] in HOLDERS:
-                        break
-                    if page.tags[stack[k]] in SIBLINGS[tag]:
-                        del stack[k:]
+                while (depth := opened.innermost(SIBLINGS[tag])) > opened.innermost(HOLDERS):
+                    opened.close(depth)
             kept = " ".join(_ATTRIBUTE.findall(attributes)) if attributes else ""
-            element = page.open(tag, stack[-1], kept)
+            element = page.open(tag, opened.elements[-1], kept)
             if tag not in VOID and not attributes.endswith("/"):
-                stack.append(element)
+                opened.push(element)
     add(html[at:])
     end_run()
     return page
 
 
+def _name_parts(names: str) -> set[str]:
+    """The words of class names and ids, and their beginnings, which related names share."""
+    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+    return {f"word {word}" for word in words} | {f"begins {word[:size]}" for word in words for size in (4, 6) if len(word) > size}
+
+
 def _evidence(page: Page) -> Iterator[list[str]]:
     """The features of each element, by name."""
     own, linked = list(page.own), list(page.linked)
     for element in range(len(own) - 1, 0, -1):
         own[page.parents[element]] += own[element]
         linked[page.parents[element]] += linked[element]
+    surroundings: list[list[str]] = []  # what the innermost telling element around the children of each says
     for tag, parent, attributes, size, links in zip(
         page.tags, page.parents, page.attributes, own, linked, strict=True
     ):
-        features = [f"tag {tag}", f"size {min(size.bit_length(), 10)}", f"links {4 * links // max(size, 1)}"]
-        if page.tags[max(parent, 0)] in ASIDES:
-            features.append("in an aside")
+        names = [f"tag {tag}"] if tag in TELLING else []
         if attributes:
-            for value in re.findall(r"=\s*(.*?)(?=\s\w+\s*=|$)", attributes):
-                features += [f"word {word}" for word in set(re.findall(r"[a-z]+", value.lower()))]
-        yield features
+            names += _name_parts(re.sub(r"(?:^|\s)(?:class|id|role|main)\s*=", " ", attributes, flags=re.IGNORECASE))
+        around = surroundings[parent] if parent >= 0 else []
+        surroundings.append([f"in {name}" for name in names] or around)
+        own_tag = [] if tag in TELLING else [f"tag {tag}"]
+        yield [f"size {min(size.bit_length(), 10)}", f"links {4 * links // max(size, 1)}", *own_tag, *names, *around]
 
 
 @dataclass
@@ -196,8 +225,9 @@ def _labels(page: Page) -> np.ndarray:
     return labels
 
 
-def train(pages: list[str] = PAGES, passes: int = 150) -> MainTextModel:
+def train(pages: list[str] | None = None, passes: int = 30) -> MainTextModel:
     """Learn from pages in which ``main`` attributes mark the content, and digits stand for words."""
+    pages = 4 * PAGES + written_pages(400) if pages is None else pages
     marked = [parse(re.sub(r"(?<=>)\s*(\d+)", lambda m: "words " * int(m[1]), page)) for page in pages]
     labels = [_labels(page) for page in marked]
     for page in marked:
@@ -210,7 +240,7 @@ def train(pages: list[str] = PAGES, passes: int = 150) -> MainTextModel:
         for element, found in enumerate(names):
             features[element, [numbers[name] for name in found]] = 1
         examples.append((features, page.parents, own))
-    return MainTextModel(binary_tree.train(examples, passes), numbers)
+    return MainTextModel(binary_tree.train(examples, passes, decay=1e-5), numbers)
 
 
 def extract_main_text(
