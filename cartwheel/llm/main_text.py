@@ -240,7 +240,7 @@ def train(pages: list[str] | None = None, passes: int = 30) -> MainTextModel:
         for element, found in enumerate(names):
             features[element, [numbers[name] for name in found]] = 1
         examples.append((features, page.parents, own))
-    return MainTextModel(binary_tree.train(examples, passes, decay=1e-5), numbers)
+    return MainTextModel(binary_tree.train(examples, passes, decay=1e-4), numbers)
 
 
 def extract_main_text(
