@@ -105,6 +105,54 @@ def validation_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+#: Daily targets: the share of valid events, and the share received within so many seconds.
+VALID_TARGET, ON_TIME_TARGET, ON_TIME_SECONDS = 0.995, 0.95, 300
+
+
+def daily_quality_scorecard(validated: DataFrame) -> DataFrame:
+    """Per UTC day of receipt: shares of valid and timely events, repeated events and the most frequent error.
+
+    An event counts as repeated on every receipt but the first in the whole table. Events are counted per day and set
+    of errors first, so a busy day is a few rows before anything is shuffled. Events without a time of receipt belong
+    to no day.
+    """
+    received = validated.filter(F.col("created_at").isNotNull())
+    delay = F.unix_micros("created_at") - F.unix_micros("timestamp")
+    by_errors = received.groupBy(F.to_date("created_at").alias("ingest_date"), "errors").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("event_id").alias("with_id"),
+        F.count("timestamp").alias("with_time"),
+        F.count_if(delay <= ON_TIME_SECONDS * 1_000_000).alias("on_time"),
+    )
+    # One row without a message stands for all events of a set of errors, and one for each message.
+    messages = F.concat(F.array(F.lit(None).cast("string")), F.col("errors"))
+    by_message = (
+        by_errors.withColumn("valid", F.when(F.size("errors") == 0, F.col("events")).otherwise(0))
+        .withColumn("message", F.explode(messages))
+        .groupBy("ingest_date", "message")
+        .agg(*(F.sum(name).alias(name) for name in ("events", "valid", "with_id", "with_time", "on_time")))
+    )
+    total = F.col("message").isNull()
+    days = by_message.groupBy("ingest_date").agg(
+        *(F.sum(F.when(total, F.col(name))).alias(name) for name in ("events", "valid", "with_id", "with_time", "on_time")),
+        F.min(F.when(~total, F.struct(-F.col("events"), "message")))["message"].alias("top_error"),
+    )
+    first_seen = received.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min("created_at").alias("first"))
+    firsts = first_seen.groupBy(F.to_date("first").alias("ingest_date")).agg(F.count(F.lit(1)).alias("first_events"))
+    valid_share = F.col("valid") / F.col("events")
+    on_time_share = F.try_divide("on_time", "with_time")
+    return days.join(firsts, "ingest_date", "left").select(
+        "ingest_date",
+        "events",
+        valid_share.alias("valid_share"),
+        on_time_share.alias("on_time_share"),
+        (F.col("with_id") - F.coalesce("first_events", F.lit(0))).alias("repeated_events"),
+        "top_error",
+        (valid_share >= VALID_TARGET).alias("valid_target_met"),
+        F.coalesce(on_time_share >= ON_TIME_TARGET, F.lit(False)).alias("on_time_target_met"),
+    )
+
+
 def validation_error_counts(validated: DataFrame) -> DataFrame:
     """How many events carry each error and warning message."""
     tagged = F.concat(

@@ -35,6 +35,42 @@ def customer_lifetime_value(fct: DataFrame, as_of: dt.date | Column, extra_keys:
     agg = fct.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", *extra_keys).agg(
         revenue.alias("_revenue"), rows.alias("_rows"), dates.alias("_dates"), first.alias("_first"), last.alias("_last")
     )
+    return _lifetime_value(agg, as_of, extra_keys)
+
+
+def customer_days(fct: DataFrame) -> DataFrame:
+    """Per customer and order date: completed orders, how many of them have an amount, and their revenue.
+
+    Rows of several loads are combined with ``add_customer_days``. Customers without a completed order keep a row.
+    """
+    completed = F.col("is_completed")
+    return fct.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date").agg(
+        F.count_if(completed).alias("completed_orders"),
+        F.count(F.when(completed, F.col("order_total"))).alias("amounts"),
+        F.sum(F.when(completed, F.col("order_total"))).cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def add_customer_days(days: DataFrame) -> DataFrame:
+    """One row per customer and date, in whatever parts and order its orders were loaded."""
+    return days.groupBy("customer_id", "order_date").agg(
+        F.sum("completed_orders").alias("completed_orders"),
+        F.sum("amounts").alias("amounts"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def lifetime_value_of_days(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """``customer_lifetime_value`` from the totals per customer and date, without the orders."""
+    sold = F.when(F.col("completed_orders") > 0, F.col("order_date"))
+    agg = days.groupBy("customer_id").agg(
+        F.sum("revenue").alias("_revenue"), F.sum("amounts").alias("_rows"), F.count(sold).alias("_dates"),
+        F.min(sold).alias("_first"), F.max(sold).alias("_last"),
+    )
+    return _lifetime_value(agg, as_of)
+
+
+def _lifetime_value(agg: DataFrame, as_of: dt.date | Column, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     return agg.select(
         "customer_id",
         F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cartwheel.functions.rules import EMAIL_PATTERN
 from cartwheel.operators import event_metrics as em
 from cartwheel.operators import events as ev
 from cartwheel.operators import quality as q
+from cartwheel.operators.declared_checks import judge_declarations
 from cartwheel.operators.staging import CUSTOMER_SEGMENTS, ORDER_STATUSES
 from cartwheel.plans.events import DEFAULT_CHECK_TIME, EventData, all_hours
 from cartwheel.plans.warehouse import COSTLY_MODELS, Warehouse, WrittenWarehouse
@@ -440,6 +442,28 @@ def raw_events_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _suite(raw_events_suite_checks(*(read(spark, tables_dir, "raw_events") for read in (read_table, read_stored_table))))
 
 
+def _expect(kind: str, **kwargs) -> dict:
+    return {"expectation_type": kind, "kwargs": kwargs}
+
+
+_QUANTITY_BETWEEN = _expect("expect_column_values_to_be_between", column="quantity", min_value=1, max_value=100, mostly=0.99)
+#: Checks of raw events as a JSON file holds them. The last two don't fit the table, as happens when suites are
+#: written for another table or nested by mistake; they are reported as rejected.
+DECLARED_EVENT_CHECKS = json.dumps([
+    _expect("expect_column_values_to_not_be_null", column="timestamp"),
+    _expect("expect_column_values_to_be_in_set", column="event_type", value_set=ev.EVENT_TYPES),
+    _QUANTITY_BETWEEN,
+    _expect("expect_column_value_lengths_to_equal", column="country", value=2),
+    _expect("expect_column_values_to_be_between", column="total_events", min_value=0, max_value=1_000_000),
+    _expect("expect_column_values_to_be_between", column=_QUANTITY_BETWEEN),
+])
+
+
+def declared_event_suite(spark: SparkSession, tables_dir: str, declarations: str = DECLARED_EVENT_CHECKS) -> DataFrame:
+    """Checks of raw events declared in JSON, each judged by itself; malformed ones are reported, not skipped."""
+    return judge_declarations(read_table(spark, tables_dir, "raw_events"), "raw_events", json.loads(declarations))
+
+
 def hourly_metrics_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly-metrics expectation suite over May 2025."""
     return _suite(hourly_metrics_suite_checks(em.hourly_metrics(EventData(spark, tables_dir).valid)))

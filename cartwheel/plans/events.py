@@ -85,6 +85,11 @@ def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.validation_error_counts(EventData(spark, tables_dir).validated)
 
 
+def daily_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's received events against the targets for valid and timely events."""
+    return ev.daily_quality_scorecard(EventData(spark, tables_dir).validated)
+
+
 def append_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the valid events as one batch to a new event store and report rows written."""
     path = f"{fresh_dir(spark, 'append_events')}/events"

@@ -110,6 +110,23 @@ def customer_ltv_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_customer_ltv(table, fct, dt.date(2025, 6, 1))
 
 
+def customer_ltv_from_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value as of 2025-06-01 from stored totals per customer and day.
+
+    Each load reads only the orders that are new, whatever their dates, and adds them to the totals. Repeating a load
+    changes nothing; the second one is repeated here, as after a failure.
+    """
+    base = fresh_dir(spark, "customer_ltv_from_daily_totals")
+    fct = materialized_fct(Warehouse(spark, tables_dir), base)
+    cut = first_late_order(fct)
+    is_new = F.lit(False) if cut is None else F.coalesce(F.col("order_id") >= cut, F.lit(False))
+    days = store.CombiningTable(spark, f"{base}/customer_days", metrics.add_customer_days)
+    for number, orders in enumerate((fct.filter(~is_new), fct.filter(is_new))):
+        days.load(metrics.customer_days(orders), number)
+    days.load(metrics.customer_days(fct.filter(is_new)), 1)
+    return metrics.lifetime_value_of_days(days.read(), dt.date(2025, 6, 1))
+
+
 REPLAY_FIRST_END = dt.date(2019, 1, 31)
 REPLAY_LAST_END = dt.date(2025, 5, 31)
 
