@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from cartwheel.llm.words import alphanumeric_lower, mix, word_hashes
 from cartwheel.session import fresh_dir
 
-#: Positions that each seed compares, within a run of words as long as the seed.
-SEEDS = ("1101100111", "1110010111", "1011101011", "11101111")
+#: Positions that each seed compares, within a run of words as long as the seed. Together they hit every shortest overlap
+#: with two words replaced wherever these stand, and 94% of those with three, the most that an overlap may have.
+SEEDS = ("1110111", "110010111", "101011011", "1100110101", "1110100011")
 #: Shortest overlap, in words, and how many words of any such run must agree.
 SHORTEST_OVERLAP = 12
 LEAST_AGREEING = 9

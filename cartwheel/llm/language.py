@@ -18,16 +18,15 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.sampling import bounded_sample
 from cartwheel.llm.words import mix
 
 UNDETERMINED = "und"
-#: Most documents that one training run reads.
+#: Most documents that one training run reads, in equal parts for each language, but at least one of each.
 TRAINING_DOCUMENTS = 8_000
-#: Most entries (words and n-grams together, the most frequent first) that a model keeps.
+#: Most entries (words and n-grams together) that a model keeps: the most frequent ones of each language, in equal parts.
 MODEL_ENTRIES = 400_000
 LONGEST_GRAM = 4
 #: Share of a language's letters from which on a script is one of its own, not that of a few quoted words.
@@ -203,11 +202,17 @@ def fit_language_model(
     training_documents: int = TRAINING_DOCUMENTS,
     entries: int = MODEL_ENTRIES,
 ) -> LanguageModel:
-    """Count words and n-grams per language over at most ``training_documents`` documents with a language."""
+    """Count words and n-grams per language over at most ``training_documents`` documents with a language.
+
+    Documents and entries are shared out evenly, so that a frequent language doesn't crowd out a rare one.
+    """
     known = docs.select(
         F.col(id_column).alias("_id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")
     ).where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = F.broadcast(bounded_sample(known.select("_id"), training_documents, "_id"))
+    n_languages = max(known.agg(F.count_distinct("lang")).first()[0], 1)
+    of_language = Window.partitionBy("lang")
+    by_hash = F.row_number().over(of_language.orderBy(F.xxhash64("_id"), "_id"))
+    sample = known.select("_id", "lang", by_hash.alias("place")).where(F.col("place") <= max(training_documents // n_languages, 1))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -216,16 +221,15 @@ def fit_language_model(
                 yield counts.astype({"size": "int32", "key": "int64", "n": "int64"}).assign(lang=lang)
 
     counted = (
-        known.join(sample, "_id", "left_semi")
+        known.join(F.broadcast(sample), ["_id", "lang"], "left_semi")
         .select("text", "lang")
         .mapInPandas(count, "size int, key long, n long, lang string")
         .groupBy("size", "key", "lang")
         .agg(F.sum("n").alias("n"))
+        .withColumn("place", F.row_number().over(of_language.orderBy(F.desc("n"), "size", "key")))
         .groupBy("size", "key")
-        .agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total"))
-        .where("total > 1")
-        .orderBy(F.desc("total"), "size", "key")
-        .limit(entries)
+        .agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total"), F.min("place").alias("place"))
+        .where((F.col("total") > 1) & (F.col("place") <= max(entries // n_languages, 1)))
         .select("size", "key", F.inline("by_lang"))
         .toPandas()
     )
