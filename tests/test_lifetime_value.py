@@ -42,11 +42,11 @@ def test_any_cut_into_loads_equals_the_full_recomputation(spark, tmp_path):
 
 
 def test_a_load_reads_new_orders_only(spark, tmp_path):
-    made_up_orders(spark).selectExpr("*", "order_id < 300 AS old").write.partitionBy("old").parquet(f"{tmp_path}/orders")
+    made_up_orders(spark).selectExpr("*", "int(order_id < 300) AS old").write.partitionBy("old").parquet(f"{tmp_path}/orders")
     days = store.CombiningTable(spark, str(tmp_path / "days"), metrics.add_customer_days)
     orders = spark.read.parquet(f"{tmp_path}/orders")
-    days.load(metrics.customer_days(orders.filter("old")), 0)
-    days.load(metrics.customer_days(orders.filter("not old")), 1)
+    days.load(metrics.customer_days(orders.filter("old = 1")), 0)
+    days.load(metrics.customer_days(orders.filter("old = 0")), 1)
     value = metrics.lifetime_value_of_days(days.read(), AS_OF)
     assert all("/days/" in file for file in value.inputFiles())
     assert value.schema == metrics.customer_lifetime_value(orders, AS_OF).schema
