@@ -228,9 +228,10 @@ def append_routed(df: DataFrame, path: str, batch_id: str, counts: dict[str, Col
     return {k: int(v) for k, v in obs.get.items()}
 
 
-def read_route(spark: SparkSession, path: str, route: str, columns: list[str]) -> DataFrame:
-    """The rows of one route of a routed store, with ``columns``."""
-    return spark.read.parquet(path).filter(F.col(ROUTE) == route).select(*columns)
+def read_route(spark: SparkSession, path: str, route: str, columns: list[str], schema=None) -> DataFrame:
+    """The rows of one route of a routed store, with ``columns``; a store without rows needs its ``schema``."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).filter(F.col(ROUTE) == route).select(*columns)
 
 
 def read_store(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

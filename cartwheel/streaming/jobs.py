@@ -5,6 +5,9 @@ returns the running query with a processing-time trigger instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,7 @@ from cartwheel.operators import events as ev
 from cartwheel.plans.jobs import QUARANTINE_COLUMNS, QUARANTINED, STORE_COLUMNS, STORED, checked_payloads, payload_route
 from cartwheel.session import use_utc
 from cartwheel.sources import store
+from cartwheel.sources.files import matching
 from cartwheel.sources.tables import schema_of
 
 # Micro-batch sizes by environment (payloads per landed file, one file per batch).
@@ -80,6 +84,10 @@ def _start(
     return query
 
 
+def _routed_payloads(payloads: DataFrame) -> DataFrame:
+    return checked_payloads(payloads).withColumn(store.ROUTE, payload_route()).drop("is_valid")
+
+
 def run_payload_ingest(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
@@ -92,20 +100,56 @@ def run_payload_ingest(
     output exactly-once across restarts.
     """
     use_utc(spark)
-    stream = landed(spark, landing, "event_payloads", files_per_batch)
-    routed = checked_payloads(stream).withColumn(store.ROUTE, payload_route()).drop("is_valid")
+    routed = _routed_payloads(landed(spark, landing, "event_payloads", files_per_batch))
     writer = routed.writeStream.format("parquet").option("path", output).partitionBy(store.ROUTE).outputMode("append")
     return _start(spark, writer, checkpoint, continuous, trigger_seconds)
 
 
+def _lanes(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``lane=<n>`` folders in ``path``."""
+    return sorted(folder.rstrip("/").rsplit("/", 1)[1] for folder in matching(spark, f"{path.rstrip('/')}/lane=*"))
+
+
+def run_payload_lanes(
+    spark: SparkSession, landing: str, output: str, checkpoint: str,
+    files_per_batch: int = 1, continuous: bool = False, trigger_seconds: int = 300,
+) -> list[StreamingQuery]:
+    """``run_payload_ingest`` for payloads landed in ``lane=<n>`` folders, all lanes at the same time.
+
+    The micro-batches of one stream follow each other, and small ones take
+    mostly planning and bookkeeping. Each lane is a stream of its own, with its
+    own checkpoint and output folder, so that a backlog of many small batches
+    keeps the whole cluster busy. Payloads keep their order within a lane. If a
+    lane fails, the others still finish before the error is raised.
+    """
+    lanes = _lanes(spark, landing)
+
+    def run(lane: str) -> StreamingQuery:
+        return run_payload_ingest(
+            spark, f"{landing}/{lane}", f"{output}/{lane}", f"{checkpoint}/{lane}", files_per_batch, continuous, trigger_seconds
+        )
+
+    with ThreadPoolExecutor(max(len(lanes), 1)) as pool:
+        return list(pool.map(run, lanes))
+
+
+def _read_ingest_route(spark: SparkSession, output: str, route: str, columns: list[str]) -> DataFrame:
+    """One route of a payload ingest. Every lane has a commit log, which Spark heeds only if it reads the lane by itself."""
+    folders = [f"{output}/{lane}" for lane in _lanes(spark, output)]
+    if not folders:
+        return store.read_route(spark, output, route, columns)
+    schema = _routed_payloads(spark.createDataFrame([], schema_of("event_payloads"))).schema
+    return reduce(DataFrame.unionByName, [store.read_route(spark, folder, route, columns, schema) for folder in folders])
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """Stored events of a payload ingest stream."""
-    return store.read_route(spark, output, STORED, STORE_COLUMNS)
+    """Stored events of a payload ingest, in one stream or in lanes."""
+    return _read_ingest_route(spark, output, STORED, STORE_COLUMNS)
 
 
 def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
-    """Quarantined payloads of a payload ingest stream, with raw text and errors."""
-    return store.read_route(spark, output, QUARANTINED, QUARANTINE_COLUMNS)
+    """Quarantined payloads of a payload ingest, in one stream or in lanes, with raw text and errors."""
+    return _read_ingest_route(spark, output, QUARANTINED, QUARANTINE_COLUMNS)
 
 
 def run_event_enrichment(

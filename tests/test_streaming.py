@@ -94,6 +94,29 @@ def test_payload_stream_equals_batch_ingest(spark, sf001, tmp_path):
     assert got.count() + quarantined == payloads.count()
 
 
+def test_payload_lanes_run_side_by_side_and_take_each_payload_once(spark, sf001, tmp_path):
+    payloads = read_table(spark, sf001, "event_payloads")
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "ingested"), str(tmp_path / "ckpt")
+    middle = payloads.count() // 2
+    early = F.col("ingest_seq") < middle
+    # The second landing brings a lane that the first run has not seen.
+    for rows, lanes in ((payloads.filter(early), 2), (payloads.filter(~early), 3)):
+        dealt = rows.withColumn("lane", F.col("ingest_seq") % lanes).repartition(1)
+        dealt.write.mode("append").partitionBy("lane").option("maxRecordsPerFile", 100).parquet(landing)
+        queries = jobs.run_payload_lanes(spark, landing, out, ckpt)
+        assert len(queries) == lanes
+        assert all(0 < p["numInputRows"] <= 100 for q in queries for p in q.recentProgress)
+        starts = [min(p["timestamp"] for p in q.recentProgress) for q in queries]
+        ends = [max(p["timestamp"] for p in q.recentProgress) for q in queries]
+        assert max(starts) < min(ends)
+    jobs.run_payload_lanes(spark, landing, out, ckpt)  # nothing new: a rerun changes nothing
+    (tmp_path / "ingested" / "lane=9" / "_spark_metadata").mkdir(parents=True)  # a lane before its first commit
+    got = jobs.read_ingested(spark, out)
+    want = checked_payloads(payloads).filter("is_valid").select(*STORE_COLUMNS)
+    same_frames(got, want)
+    assert got.count() + jobs.read_quarantined(spark, out).count() == payloads.count()
+
+
 def test_environment_settings():
     assert jobs.environment_settings("production") == {"batch_size": 1000, "window_minutes": 15, "trigger_seconds": 300}
     assert jobs.environment_settings("testing")["window_minutes"] == 1
